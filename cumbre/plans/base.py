@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumbre.config import DEFAULT_POLICY, DEFAULT_SPLITS, ImputePolicy, Splits
+from cumbre.config import DEFAULT_POLICY, DEFAULT_SPLITS, MEASURES, ImputePolicy, Splits
 from cumbre.operators.fill import impute
 from cumbre.operators.grid import regular_grid
 from cumbre.sources.logger import clean_lines
@@ -31,9 +31,14 @@ def grid(spark: SparkSession, root: str) -> DataFrame:
     return regular_grid(readings(spark, root), stations(spark, root))
 
 
-def imputed(spark: SparkSession, root: str, policy: ImputePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Gap-filled grid readings, every measure complete."""
-    return impute(grid(spark, root), policy)
+def imputed(spark: SparkSession, root: str, policy: ImputePolicy = DEFAULT_POLICY, keep_observed: bool = False) -> DataFrame:
+    """Gap-filled grid readings, every measure complete.  With `keep_observed`,
+    `observed` marks grid steps at which the station delivered a reading."""
+    g = grid(spark, root)
+    if not keep_observed:
+        return impute(g, policy)
+    g = g.withColumn("observed", F.greatest(*[F.col(m).isNotNull().cast("int") for m in MEASURES]) == 1)
+    return impute(g, policy, measures=list(MEASURES))
 
 
 def with_position(df: DataFrame, st: DataFrame) -> DataFrame:

@@ -89,22 +89,31 @@ def _pair_lag(lags: DataFrame, st: DataFrame, pos_a: int, pos_b: int, name: str)
     )
 
 
-def alert_inputs(spark: SparkSession, root: str) -> DataFrame:
+def alert_inputs_from(readings: DataFrame, st: DataFrame, pairs: DataFrame, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
     """Per site step: coastal and mid ramps, summit lapse deviation and the
-    humidity gradient, with the pair lags that set the warning lead times."""
-    st = base.stations(spark, root)
-    rows = kt_rows(spark, root).join(st.select("station_id", "position", "elevation_m"), "station_id")
+    humidity gradient, with the pair lags that set the warning lead times,
+    from any readings table (gridded and gap-filled here)."""
+    from cumbre.operators.features import kt_features
+    from cumbre.operators.fill import impute
+    from cumbre.operators.grid import regular_grid
+
+    filled = impute(regular_grid(readings, st))
+    rows = kt_features(filled, splits).join(st.select("station_id", "position", "elevation_m"), "station_id")
     coast_t = TR.at_position("temp_c", COAST)
     coast_z = TR.at_position("elevation_m", COAST)
     expected = coast_t - F.lit(DEFAULT_THRESHOLDS.lapse_rate_c_per_km) * (F.col("elevation_m") - coast_z) / 1000.0
     rows = rows.withColumn("deviation", F.when(F.col("position") != COAST, F.col("temp_c") - expected))
     wide = TR.align(rows, ["ramp_15m", "deviation", "rh_avg"], (COAST, MID, SUMMIT))
     wide = wide.withColumn("rh_gradient", F.col("summit_rh_avg") - F.col("coast_rh_avg"))
-    lags = propagation_lags(spark, root)
+    lags = PR.best_lags(PR.cross_correlation(PR.pair_series(filled, pairs)), pairs)
     wide = wide.join(_pair_lag(lags, st, COAST, SUMMIT, "_lag_cs"), "site_id", "left")
     return wide.join(_pair_lag(lags, st, MID, SUMMIT, "_lag_ms"), "site_id", "left")
 
 
+def alert_inputs(spark: SparkSession, root: str) -> DataFrame:
+    return alert_inputs_from(base.readings(spark, root), base.stations(spark, root), base.station_pairs(spark, root))
+
+
 def rule_alert_rows(inputs: DataFrame, t=DEFAULT_THRESHOLDS) -> DataFrame:
     """Zero to four alerts per site step, as (rule, event, severity, eta, confidence)."""
     def alert(rule, cond, event, severity, eta, conf):
