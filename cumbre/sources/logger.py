@@ -36,9 +36,11 @@ LINE_COLUMNS = (
     "site_id", "station_id", "network_id", "file_name", "record", "TIMESTAMP",
     *RAW_SENSOR_COLUMNS, "received_at", "remarks",
 )
-# Values ordering competing lines of one station and step; the last element
-# breaks remaining ties deterministically.
-_TIE_BREAK = tuple(c for c in LINE_COLUMNS if c not in ("station_id", "received_at", "record"))
+# Order of competing lines of one station and step after received_at and
+# record: the time text, the sensor texts and the site break remaining ties
+# for readings; the line's other columns extend it to single out one line.
+_TIE_BREAK = ("TIMESTAMP", *RAW_SENSOR_COLUMNS, "site_id")
+_LINE_TIE_BREAK = (*_TIE_BREAK, "network_id", "file_name", "remarks")
 
 
 def parse_measure(raw: Column) -> Column:
@@ -78,24 +80,19 @@ def with_parsed_time(lines: DataFrame, raw_col: str = "TIMESTAMP") -> DataFrame:
     )
 
 
-def _winner_struct(prefix: str = "") -> Column:
+def _winner_struct(fields=_TIE_BREAK) -> Column:
     """Struct whose maximum is the winning line of a station and step."""
-    return F.struct(
-        F.col(f"{prefix}received_at").alias("received_at"),
-        F.col(f"{prefix}record").alias("record"),
-        *[F.col(f"{prefix}{c}").alias(c) for c in _TIE_BREAK],
-    )
+    return F.struct(F.col("received_at"), F.col("record"), *[F.col(c) for c in fields])
 
 
 def winning_lines(lines: DataFrame) -> DataFrame:
     """One row per station and step: the winning raw line (as columns) and its
-    received_at / record, from lines already carrying `ts`."""
-    w = (
-        lines.where(F.col("time_status") == "ok")
-        .groupBy(*READING_KEY)
-        .agg(F.max(_winner_struct()).alias("w"))
-    )
-    return w.select(*READING_KEY, "w.*")
+    received_at / record, from lines already carrying `ts`.  Lines are grouped
+    before unusable times are dropped (they form one NULL group per station),
+    so the time is parsed once per line and the raw text never needs a
+    separate filtering pass."""
+    w = lines.groupBy(*READING_KEY).agg(F.max(_winner_struct()).alias("w"))
+    return w.where(F.col("ts").isNotNull()).select(*READING_KEY, "w.*")
 
 
 def readings_from_lines(winners: DataFrame, stations: DataFrame, keep_version: bool = False) -> DataFrame:
@@ -141,9 +138,9 @@ def rejected_from_lines(lines: DataFrame) -> DataFrame:
 
     ok = parsed.where(F.col("time_status") == "ok")
     distinct = ok.groupBy(*LINE_COLUMNS, "ts").agg(F.count(F.lit(1)).alias("_copies"))
-    best = distinct.groupBy(*READING_KEY).agg(F.max(_winner_struct()).alias("_best"))
+    best = distinct.groupBy(*READING_KEY).agg(F.max(_winner_struct(_LINE_TIE_BREAK)).alias("_best"))
     marked = distinct.join(best, list(READING_KEY)).withColumn(
-        "_n", F.col("_copies") - F.when(_winner_struct().eqNullSafe(F.col("_best")), 1).otherwise(0)
+        "_n", F.col("_copies") - F.when(_winner_struct(_LINE_TIE_BREAK).eqNullSafe(F.col("_best")), 1).otherwise(0)
     )
     superseded = repeat_rows(
         marked.where(F.col("_n") > 0).select(*out_cols, F.col("_n")), "_n", ("station_id", "TIMESTAMP")
