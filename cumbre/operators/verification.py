@@ -2,8 +2,8 @@
 
 Ranked metrics are computed from a table aggregated by distinct score: the
 raw scores are reduced map-side to (group, score, positives, negatives)
-before any window runs, so a window holds at most the distinct scores of one
-group, never its rows.
+before the running counts are taken, and those counts are a distributed
+prefix sum over range slices, so no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cumbre.operators.labels import scores_from_counts
 from cumbre.operators.profile import density_histogram
+from cumbre.operators.scan import running_totals
 
 GROUP = ("model", "target", "split")
 
@@ -47,17 +48,11 @@ def score_counts(scores: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
 
 
 def pr_curve(scores: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
-    """Precision and recall at every distinct score (positives at prob >= t)."""
-    c = score_counts(scores, group)
-    w = Window.partitionBy(*group).orderBy(F.col("prob").desc())
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*group)
-    x = c.withColumns(
-        {
-            "tp": F.sum("_pos").over(run), "fp": F.sum("_neg").over(run),
-            "_P": F.sum("_pos").over(whole), "_N": F.sum("_neg").over(whole),
-        }
-    )
+    """Precision and recall at every distinct score (positives at prob >= t).
+    The running counts over descending scores are a distributed prefix sum, so
+    no task has to sort all distinct scores of a group."""
+    c = running_totals(score_counts(scores, group), group, "prob", ["_pos", "_neg"], descending=True)
+    x = c.withColumnsRenamed({"_pos_cum": "tp", "_neg_cum": "fp", "_pos_total": "_P", "_neg_total": "_N"})
     return x.select(
         *group, F.col("prob").alias("threshold"), "tp", "fp",
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
@@ -67,9 +62,15 @@ def pr_curve(scores: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
 
 
 def _curve_steps(curve: DataFrame, group: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy(*group).orderBy(F.col("threshold").desc())
+    """Adds the recall and precision of the next higher threshold (0 and 1
+    before the first point), from the counts without that row's scores."""
+    tp0 = F.col("tp") - F.col("_pos")
+    fp0 = F.col("fp") - F.col("_neg")
     return curve.withColumns(
-        {"_r0": F.coalesce(F.lag("recall").over(w), F.lit(0.0)), "_p0": F.coalesce(F.lag("precision").over(w), F.lit(1.0))}
+        {
+            "_r0": F.coalesce(F.try_divide(tp0, F.col("_P")), F.lit(0.0)),
+            "_p0": F.coalesce(F.try_divide(tp0, tp0 + fp0), F.lit(1.0)),
+        }
     )
 
 

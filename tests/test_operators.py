@@ -265,3 +265,24 @@ def test_fill_does_not_depend_on_partitioning(spark):
     a = ordered(fill.interpolate(df.repartition(1), ["v"], 5), "v")
     b = ordered(fill.interpolate(df.repartition(7), ["v"], 5), "v")
     assert a == b
+
+
+@pytest.mark.parametrize("slices", [1, 3, 50])
+@pytest.mark.parametrize("descending", [False, True])
+def test_running_totals_equal_a_plain_cumulative_sum(spark, slices, descending):
+    from cumbre.operators.scan import running_totals
+
+    rng = np.random.default_rng(7)
+    rows = [("a", float(k), int(rng.integers(0, 5)), int(rng.integers(0, 3))) for k in rng.permutation(40)]
+    rows += [("b", 0.5, 2, 1), (None, 0.1, 1, 0), (None, 0.9, 3, 4)]
+    df = spark.createDataFrame(rows, "g string, k double, x long, y long")
+    got = {(r.g, r.k): (r.x_cum, r.y_cum, r.x_total, r.y_total)
+           for r in running_totals(df, ["g"], "k", ["x", "y"], descending=descending, slices=slices).collect()}
+    assert len(got) == len(rows)
+    for g in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: r[1], reverse=descending)
+        cx = cy = 0
+        for _, k, x, y in mine:
+            cx, cy = cx + x, cy + y
+            assert got[(g, k)][:2] == (cx, cy)
+            assert got[(g, k)][2:] == (sum(r[2] for r in mine), sum(r[3] for r in mine))
