@@ -52,3 +52,36 @@ def running_totals(df: DataFrame, group: Sequence[str], key: str, values: Sequen
         *[(F.col(f"_o_{v}") + F.col(f"_run_{v}")).alias(f"{v}_cum") for v in values],
         *[F.col(f"{v}_total") for v in values],
     )
+
+
+def exact_percentiles(df: DataFrame, group: Sequence[str], col: str, quantiles: Sequence[float],
+                      out: str = "edges") -> DataFrame:
+    """(group..., out): the exact percentiles of `col` per group as an array
+    in the order of `quantiles`, interpolated linearly between the values at
+    ranks floor and ceil of q * (n - 1), like `percentile` / `quantile_cont`.
+
+    Values are counted per distinct value and ranked with `running_totals`,
+    so no task holds all values of a group; the wanted ranks (two per
+    quantile and group) are then looked up by a join on the group whose
+    other side is small enough for adaptive execution to broadcast it."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(*group, col).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_totals(counts, group, col, ["_n"])
+    sizes = counts.groupBy(*group).agg(F.sum("_n").alias("_size"))
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    wanted = (
+        sizes.select(*group, "_size", F.posexplode(qs).alias("_qi", "_q"))
+        .withColumn("_pos", F.col("_q") * (F.col("_size") - 1))
+        .withColumn("_rank", F.explode(F.array_distinct(F.array(F.floor("_pos"), F.ceil("_pos")))))
+        .select(*[F.col(g).alias(f"_w_{g}") for g in group], "_qi", "_pos", "_rank")
+    )
+    on = [F.col(g).eqNullSafe(F.col(f"_w_{g}")) for g in group] + [
+        F.col("_rank") >= F.col("_n_cum") - F.col("_n"), F.col("_rank") < F.col("_n_cum")
+    ]
+    hits = ranked.join(wanted, on).select(*[F.col(f"_w_{g}").alias(g) for g in group], "_qi", "_pos", "_rank", col)
+    lo = F.max(F.when(F.col("_rank") == F.floor("_pos"), F.col(col)))
+    hi = F.max(F.when(F.col("_rank") == F.ceil("_pos"), F.col(col)))
+    per_q = hits.groupBy(*group, "_qi").agg(lo.alias("_lo"), hi.alias("_hi"), F.first("_pos").alias("_pos"))
+    value = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
+    return per_q.groupBy(*group).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_qi", value.alias("_v")))), lambda s: s["_v"]).alias(out)
+    )

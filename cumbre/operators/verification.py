@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cumbre.operators.labels import scores_from_counts
 from cumbre.operators.profile import density_histogram
-from cumbre.operators.scan import running_totals
+from cumbre.operators.scan import exact_percentiles, running_totals
 
 GROUP = ("model", "target", "split")
 
@@ -119,9 +119,10 @@ def best_f1_threshold(scores: DataFrame, group: Sequence[str] = GROUP, curve: Da
 
 
 def reliability_bins(scores: DataFrame, group: Sequence[str] = GROUP, bins: int = 10) -> DataFrame:
-    """Quantile-binned calibration curve; the edges are exact percentiles."""
+    """Quantile-binned calibration curve; the edges are exact percentiles,
+    ranked by a distributed prefix sum rather than gathered per group."""
     inner = [i / bins for i in range(1, bins)]
-    edges = scores.groupBy(*group).agg(F.percentile("prob", F.array(*[F.lit(q) for q in inner])).alias("_e"))
+    edges = exact_percentiles(scores, group, "prob", inner, out="_e")
     j = scores.join(edges, list(group))
     b = F.size(F.filter(F.col("_e"), lambda e: e < F.col("prob")))
     return j.groupBy(*group, b.cast("int").alias("bin")).agg(

@@ -286,3 +286,16 @@ def test_running_totals_equal_a_plain_cumulative_sum(spark, slices, descending):
             cx, cy = cx + x, cy + y
             assert got[(g, k)][:2] == (cx, cy)
             assert got[(g, k)][2:] == (sum(r[2] for r in mine), sum(r[3] for r in mine))
+
+
+def test_exact_percentiles_equal_numpy_linear_percentiles(spark):
+    from cumbre.operators.scan import exact_percentiles
+
+    rng = np.random.default_rng(3)
+    vals = {"a": [float(v) for v in rng.integers(0, 6, 31)], "b": [2.5], "c": [1.0, None, 4.0, 4.0]}
+    rows = [(g, v) for g, vs in vals.items() for v in vs]
+    qs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = {r.g: r.edges for r in exact_percentiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", qs).collect()}
+    for g, vs in vals.items():
+        want = np.percentile([v for v in vs if v is not None], [q * 100 for q in qs])
+        assert got[g] == pytest.approx(list(want), abs=1e-12)
