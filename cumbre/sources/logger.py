@@ -150,10 +150,11 @@ def rejected_from_lines(lines: DataFrame) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, time_col: str = "ts") -> None:
     """Write a site-keyed table partitioned by site and year, replacing only
-    the partitions present in `df`."""
+    the partitions present in `df`.  Rows are shuffled on site, year and
+    month, so each site-year folder is written by up to twelve tasks."""
     (
         df.withColumn("year", F.year(time_col))
-        .repartition("site_id", "year")
+        .repartition("site_id", "year", F.month(time_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("site_id", "year")
