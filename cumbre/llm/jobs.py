@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumbre.llm import language_id, nearest, quality_model, quality_rules, simhash, url_filter
+from cumbre.llm import byte_bpe, language_id, nearest, packing, quality_model, quality_rules, simhash, url_filter
 from cumbre.llm.text import in_fold
 
 BLOCKED, ALLOWED = ["net/", "example.com/de/"], ["example.net/en/", "org/fr/"]
@@ -29,6 +32,28 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as pieces of sequences of 1024 tokens, with a checksum of each piece's ids."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    pieces = packing.pieces(docs, tokenizer_file("byte_bpe_50k.json").read_text(), size=1024, end_id=2)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), size=1024)
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken").read_bytes()
+    tokens = byte_bpe.encode(table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
+    return byte_bpe.decode(tokens, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     vectors = table(spark, root, "embeddings").select("vec_id", "embedding")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Sequence
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +31,30 @@ def bounded_sample(df: DataFrame, rows: int, seed: int = 7) -> DataFrame:
     """About `rows` random rows of df, or all of them if it has fewer."""
     total = df.count()
     return df if total <= rows else df.sample(fraction=rows / total, seed=seed)
+
+
+class WordCache:
+    """Token ids of whole texts, with each distinct word encoded once in a worker.
+
+    Fits byte-level models, which always split before a single blank between two characters
+    that aren't white space: a text is cut there, and each blank goes with the word after it.
+    After `limit` words (some 200 bytes each) the cache starts anew.
+    """
+
+    _BESIDE_SPACE = re.compile(r" \s|\s ")
+    _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
+
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 1_000_000):
+        self.encode, self.limit = encode, limit
+        self.known: dict[str, bytes] = {}
+
+    def ids(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit numbers."""
+        padded = text.startswith(" ") or text.endswith(" ") or self._BESIDE_SPACE.search(text)
+        first, *rest = self._SINGLE_BLANK.split(text) if padded else text.split(" ")
+        if len(self.known) > self.limit:
+            self.known.clear()
+        new = list(set(rest).difference(self.known))
+        start, *found = self.encode([first, *[" " + w for w in new]])
+        self.known.update((w, np.array(x, dtype="<u4").tobytes()) for w, x in zip(new, found))
+        return np.array(start, dtype="<u4").tobytes() + b"".join(map(self.known.__getitem__, rest))
