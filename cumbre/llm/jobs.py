@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumbre.llm import byte_bpe, language_id, nearest, packing, quality_model, quality_rules, simhash, url_filter
+from cumbre.llm import (
+    byte_bpe, language_id, nearest, packing, quality_model, quality_rules, simhash, substring_dedup, suffix_array_dedup, url_filter,
+)
 from cumbre.llm.text import in_fold
 
 BLOCKED, ALLOWED = ["net/", "example.com/de/"], ["example.net/en/", "org/fr/"]
@@ -80,3 +82,17 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
     return url_filter.judge_urls(table(spark, root, "pages").select("page_id", "url"), BLOCKED, ALLOWED).drop("url")
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without passages of 20 words and more that occurred earlier."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeated_passages(docs, least=20, into="rest").select(
+        "doc_id", "rest.n_words", "rest.n_removed", F.sha2(F.col("rest.kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def without_long_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without strings of 50 bytes and more that an earlier document has."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return suffix_array_dedup.remove_long_repeats(docs, least=50, into="rest").select(
+        "doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans", F.sha2("rest.kept", 256).alias("kept_sha256"))
