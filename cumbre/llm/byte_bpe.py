@@ -39,7 +39,9 @@ class BytePairEncoder:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(SPLIT)
-        self.words = WordCache(lambda new: [self.encode(w) for w in new])
+        opens = np.zeros(max(self.tokens) + 1, dtype=bool)
+        opens[[rank for token, rank in self.ranks.items() if token.startswith(b" ")]] = True
+        self.words = WordCache(self.encode, opens)
         self.merge = lru_cache(REMEMBERED)(self._merge)
 
     def _merge(self, text: bytes) -> list[int]:

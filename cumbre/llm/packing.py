@@ -23,6 +23,8 @@ from tokenizers import Tokenizer
 from cumbre.llm.text import WordCache
 from cumbre.session import scratch_path
 
+BLANK = "\u0120"  # how byte-level vocabularies write a blank
+
 _words: dict[int, WordCache] = {}
 
 
@@ -34,7 +36,10 @@ def _tokenizer(definition: str) -> WordCache:
         model = Tokenizer.from_str(definition)
         model.encode_special_tokens = True  # their strings in a text are ordinary text
         _words.clear()
-        _words[key] = WordCache(lambda new: [e.ids for e in model.encode_batch(new, add_special_tokens=False)])
+        vocabulary = model.get_vocab()
+        opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        opens[[i for token, i in vocabulary.items() if token.startswith(BLANK)]] = True
+        _words[key] = WordCache(lambda text: model.encode_batch_fast([text], add_special_tokens=False)[0].ids, opens)
     return _words[key]
 
 

@@ -38,14 +38,16 @@ class WordCache:
 
     Fits byte-level models, which always split before a single blank between two characters
     that aren't white space: a text is cut there, and each blank goes with the word after it.
-    After `limit` words (some 200 bytes each) the cache starts anew.
+    A text's new words are encoded in one go and told apart by the tokens that begin with a
+    blank, which `opens` marks by id. After `limit` words (some 200 bytes each) the cache starts
+    anew.
     """
 
     _BESIDE_SPACE = re.compile(r" \s|\s ")
     _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 1_000_000):
-        self.encode, self.limit = encode, limit
+    def __init__(self, encode: Callable[[str], Sequence[int]], opens: np.ndarray, limit: int = 1_500_000):
+        self.encode, self.opens, self.limit = encode, opens, limit
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
@@ -55,6 +57,14 @@ class WordCache:
         if len(self.known) > self.limit:
             self.known.clear()
         new = list(set(rest).difference(self.known))
-        start, *found = self.encode([first, *[" " + w for w in new]])
-        self.known.update((w, np.array(x, dtype="<u4").tobytes()) for w, x in zip(new, found))
-        return np.array(start, dtype="<u4").tobytes() + b"".join(map(self.known.__getitem__, rest))
+        if padded:  # words with further blanks inside
+            self.known.update((w, self._packed(" " + w)) for w in new if " " in w)
+            new = [w for w in new if " " not in w]
+        if new:
+            packed = self._packed(" " + " ".join(new))
+            starts = (4 * np.flatnonzero(self.opens[np.frombuffer(packed, dtype="<u4")])).tolist()
+            self.known.update((w, packed[a:b]) for w, a, b in zip(new, starts, [*starts[1:], len(packed)], strict=True))
+        return self._packed(first) + b"".join(map(self.known.__getitem__, rest))
+
+    def _packed(self, text: str) -> bytes:
+        return np.array(self.encode(text), dtype="<u4").tobytes()
