@@ -27,7 +27,7 @@ from cumbre.llm.text import WordCache
 #: The split pattern of the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts of up to so many bytes are merged directly.
-LEAF = 8
+LEAF = 16
 #: So many merged leaves and windows are remembered, as words share many of them.
 REMEMBERED = 300_000
 
@@ -41,8 +41,9 @@ class BytePairEncoder:
         self.split = regex.compile(SPLIT)
         opens = np.zeros(max(self.tokens) + 1, dtype=bool)
         opens[[rank for token, rank in self.ranks.items() if token.startswith(b" ")]] = True
-        self.words = WordCache(self.encode, opens)
+        self.words = WordCache(self.encode, opens, limit=800_000)
         self.merge = lru_cache(REMEMBERED)(self._merge)
+        self.window = lru_cache(REMEMBERED)(lambda *ids: self._merge(b"".join([self.tokens[i] for i in ids])))
 
     def _merge(self, text: bytes) -> list[int]:
         """Joins the adjacent pair of the lowest rank, the leftmost first, as long as there is one."""
@@ -60,7 +61,9 @@ class BytePairEncoder:
         return [ranks[p] for p in parts]
 
     def tree(self, text: bytes) -> list[int]:
-        """Ids of one match, by halves."""
+        """Ids of one match, by halves. A token is its own encoding."""
+        if (whole := self.ranks.get(text)) is not None:
+            return [whole]
         if len(text) <= LEAF:
             return self.merge(text)
         middle = len(text) // 2
@@ -71,10 +74,9 @@ class BytePairEncoder:
         reach = 1
         while True:
             a, b = left[-reach:], right[:reach]
-            window = self.merge(b"".join([self.tokens[t] for t in a + b]))
-            whole_left, whole_right = len(a) == len(left), len(b) == len(right)
-            if (whole_left or window[0] == a[0]) and (whole_right or window[-1] == b[-1]):
-                return left[: len(left) - len(a)] + window + right[len(b) :]
+            window = self.window(*a, *b)
+            if (window[0] == a[0] or len(a) == len(left)) and (window[-1] == b[-1] or len(b) == len(right)):
+                return left[:-reach] + window + right[reach:]
             reach *= 2
 
     def encode(self, text: str) -> list[int]:
@@ -124,7 +126,10 @@ def decode(tokens: DataFrame, rank_file: bytes, ids_col: str = "ids", into: str
     def run(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared)
         for batch in ids:
-            yield pa.array([encoder.decode(x or []) for x in batch.to_pylist()], pa.binary())
+            # slices of one flat array: a list of Python numbers for a whole batch would take gigabytes
+            size = np.array(batch.value_lengths().fill_null(0))
+            flat, ends = batch.flatten().to_numpy(), np.cumsum(size)
+            yield pa.array([encoder.decode(flat[b - n : b].tolist()) for b, n in zip(ends.tolist(), size.tolist())], pa.binary())
 
     return tokens.withColumn(into, run.asNondeterministic()(F.col(ids_col)))
 
