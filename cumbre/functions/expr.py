@@ -18,6 +18,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def station_time(moment) -> Column:
+    """A date or time as zone-less station time; a plain literal would move with the session's time zone."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
 def clip(x: str | Column, lo: float | None, hi: float | None) -> Column:
     """Clamp to [lo, hi], keeping NULL (unlike least/greatest, which skip NULL)."""
     x = col(x)

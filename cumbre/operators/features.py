@@ -86,7 +86,7 @@ def clearsky_envelope(
     """High percentile of training solar above `min_solar` per station, hour
     and month.  The exact percentile keeps a count per distinct value of each
     group; `approximate` uses a bounded sketch instead, for long histories."""
-    train = readings.where((F.col("ts") < F.lit(splits.train_end)) & (F.col("solar_kw") > min_solar))
+    train = readings.where((F.col("ts") < X.station_time(splits.train_end)) & (F.col("solar_kw") > min_solar))
     stat = (
         F.percentile_approx("solar_kw", percentile, accuracy)
         if approximate

@@ -23,6 +23,7 @@ from cumbre.config import (
     Splits,
     Thresholds,
 )
+from cumbre.functions.expr import station_time
 
 KEY = ("station_id",)
 
@@ -66,7 +67,7 @@ def _percentile_interp(c: Column, p) -> Column:
 def heavy_rain_threshold(rows: DataFrame, splits: Splits = DEFAULT_SPLITS, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Per site: the percentile of wet training steps at the summit (NULL and
     n_wet 0 without any).  One aggregate over the summit rows of all sites."""
-    wet = (F.col("ts") < F.lit(splits.train_end)) & (F.col("rain_mm") > 0)
+    wet = (F.col("ts") < station_time(splits.train_end)) & (F.col("rain_mm") > 0)
     summit = rows.where(F.col("position") == SUMMIT)
     return summit.groupBy("site_id").agg(
         F.percentile(F.when(wet, F.col("rain_mm")), F.lit(t.rain_percentile)).alias("threshold"),
@@ -91,7 +92,7 @@ def future_rain_sums(rows: DataFrame, horizons=ACCUMULATION_HORIZONS) -> DataFra
 def accumulation_thresholds(sums: DataFrame, splits: Splits = DEFAULT_SPLITS, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Per site and horizon, statistics of wet future totals at the summit in
     training and the heavy-accumulation threshold max(p95, floor)."""
-    wet = (F.col("ts") < F.lit(splits.train_end)) & (F.col("future_sum") > 0)
+    wet = (F.col("ts") < station_time(splits.train_end)) & (F.col("future_sum") > 0)
     v = F.when(wet, F.col("future_sum"))
     stats = (
         sums.where(F.col("position") == SUMMIT)
@@ -125,7 +126,7 @@ def smoothed_climatology(rows: DataFrame, splits: Splits = DEFAULT_SPLITS, half_
     temperature, smoothed by a centred mean over neighbouring present days,
     then gaps filled from the next and then the previous day."""
     raw = (
-        rows.where(F.col("ts") < F.lit(splits.train_end))
+        rows.where(F.col("ts") < station_time(splits.train_end))
         .groupBy("station_id", F.dayofyear("ts").alias("doy"))
         .agg(F.avg("temp_c").alias("_mean"), F.stddev_samp("temp_c").alias("_std"))
     )
@@ -156,8 +157,8 @@ def temperature_anomaly(rows: DataFrame, clim: DataFrame, limit: float = 2.0) ->
 
 def split_column(ts: str = "ts", splits: Splits = DEFAULT_SPLITS) -> Column:
     return (
-        F.when(F.col(ts) < F.lit(splits.train_end), "train")
-        .when(F.col(ts) < F.lit(splits.val_end), "val")
+        F.when(F.col(ts) < station_time(splits.train_end), "train")
+        .when(F.col(ts) < station_time(splits.val_end), "val")
         .otherwise("test")
     )
 
@@ -168,8 +169,8 @@ def time_split(rows: DataFrame, splits: Splits = DEFAULT_SPLITS, embargo_hours:
     out = rows.withColumn("split", split_column("ts", splits))
     if hours:
         gap = F.make_dt_interval(F.lit(0), F.lit(hours))
-        val_start = F.lit(splits.train_end) + gap
-        test_start = F.lit(splits.val_end) + gap
+        val_start = station_time(splits.train_end) + gap
+        test_start = station_time(splits.val_end) + gap
         keep = ~(((F.col("split") == "val") & (F.col("ts") < val_start)) | ((F.col("split") == "test") & (F.col("ts") < test_start)))
         out = out.where(keep)
     return out
@@ -256,15 +257,7 @@ def scores_from_counts(df: DataFrame) -> DataFrame:
 def persistence_skill(labels: DataFrame, horizons=RAMP_HORIZONS) -> DataFrame:
     """Skill of repeating the label observed one horizon earlier."""
     w = Window.partitionBy("station_id", "horizon").orderBy("ts")
-    steps = F.create_map(*[x for k, h in horizons.items() for x in (F.lit(k), F.lit(h))])
-    with_h = labels.withColumn("_h", steps[F.col("horizon")])
-    parts = []
-    for k, h in horizons.items():
-        sub = with_h.where(F.col("horizon") == k).withColumn("_fc", F.lag("label", h).over(w))
-        parts.append(sub)
-    allh = parts[0]
-    for p in parts[1:]:
-        allh = allh.unionByName(p)
-    both = allh.where(F.col("_fc").isNotNull() & F.col("label").isNotNull())
-    counts = both.groupBy("site_id", "horizon").agg(*contingency(F.col("_fc"), F.col("label")))
+    earlier = F.coalesce(*[F.when(F.col("horizon") == k, F.lag("label", h).over(w)) for k, h in horizons.items()])
+    forecast = labels.withColumn("_fc", earlier)  # pairs with a NULL count nowhere, but keep their site's row
+    counts = forecast.groupBy("site_id", "horizon").agg(*contingency(F.col("_fc"), F.col("label")))
     return scores_from_counts(counts)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumbre.config import DEFAULT_POLICY, DEFAULT_SPLITS, MEASURES, ImputePolicy, Splits
+from cumbre.config import DEFAULT_POLICY, MEASURES, ImputePolicy
 from cumbre.operators.fill import impute
 from cumbre.operators.grid import regular_grid
 from cumbre.sources.logger import clean_lines
@@ -44,11 +44,3 @@ def imputed(spark: SparkSession, root: str, policy: ImputePolicy = DEFAULT_POLIC
 def with_position(df: DataFrame, st: DataFrame) -> DataFrame:
     """Adds each station's transect position (1 coast ... 4 summit)."""
     return df.join(st.select("station_id", "position"), "station_id")
-
-
-def split_of(ts, splits: Splits = DEFAULT_SPLITS):
-    return (
-        F.when(F.col(ts) < F.lit(splits.train_end), "train")
-        .when(F.col(ts) < F.lit(splits.val_end), "val")
-        .otherwise("test")
-    )

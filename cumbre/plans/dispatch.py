@@ -10,7 +10,6 @@ from cumbre.functions import expr as X
 from cumbre.operators import dispatch as D
 from cumbre.operators import propagation as PR
 from cumbre.operators import transect as TR
-from cumbre.operators.features import add_dewpoint
 from cumbre.plans import base
 from cumbre.plans.features import kt_rows
 from cumbre.sources.stations import station_dimension as _station_dimension

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumbre.config import COAST, DEFAULT_SPLITS, MEASURES, MID, SUMMIT, Splits
+from cumbre.config import COAST, DEFAULT_SPLITS, MEASURES, SUMMIT, Splits
 from cumbre.operators import features as FE
 from cumbre.operators import transect as TR
 from cumbre.plans import base

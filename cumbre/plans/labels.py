@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumbre.config import DEFAULT_SPLITS, SUMMIT, Splits
+from cumbre.config import DEFAULT_SPLITS, Splits
 from cumbre.operators import labels as L
 from cumbre.plans import base
 from cumbre.plans.features import kt_rows
@@ -110,7 +110,3 @@ def persistence_baseline(spark: SparkSession, root: str) -> DataFrame:
     return L.persistence_skill(lab).select(
         "site_id", "horizon", "tp", "fp", "fn", "tn", "pod", "far", "csi", "f1"
     )
-
-
-def summit_rows(df: DataFrame, st: DataFrame) -> DataFrame:
-    return base.with_position(df, st).where(F.col("position") == SUMMIT).drop("position")

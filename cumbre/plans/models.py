@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumbre.config import DEFAULT_SPLITS, MEASURES, SUMMIT, Splits
+from cumbre.config import DEFAULT_SPLITS, SUMMIT, Splits
+from cumbre.functions.expr import station_time
 from cumbre.operators import features as FE
 from cumbre.operators import labels as L
 from cumbre.operators import models as MD
@@ -39,7 +40,7 @@ def model_input(spark: SparkSession, root: str, splits: Splits = DEFAULT_SPLITS,
         "station_id", "ts", F.col("label").alias("heavy_rain_3h")
     )
     summit = kt.where(F.col("position") == SUMMIT)
-    train = F.col("ts") < F.lit(splits.train_end)
+    train = F.col("ts") < station_time(splits.train_end)
     stats = summit.groupBy("station_id").agg(
         *[F.avg(F.when(train, F.col(c))).alias(f"_mu_{c}") for c in MODEL_FEATURES],
         *[F.stddev_pop(F.when(train, F.col(c))).alias(f"_sd_{c}") for c in MODEL_FEATURES],

@@ -9,7 +9,8 @@ WITH r AS ({clean_readings}), v AS (
     CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
   FROM v GROUP BY ALL
 ), c AS (
-  SELECT v.station_id, v.measure, least(floor((v.value - b.lo) / ((b.hi - b.lo) / 50)) + 1, 50)::INT AS bin, count(*) AS cnt
+  SELECT v.station_id, v.measure, greatest(1, least(50, (floor((v.value - b.lo) / ((b.hi - b.lo) / 50)) + 1) + (v.value >= b.lo + (floor((v.value - b.lo) / ((b.hi - b.lo) / 50)) + 1) * ((b.hi - b.lo) / 50))::INT
+      - (v.value < b.lo + ((floor((v.value - b.lo) / ((b.hi - b.lo) / 50)) + 1) - 1) * ((b.hi - b.lo) / 50))::INT))::INT AS bin, count(*) AS cnt
   FROM v JOIN b USING (station_id, measure) GROUP BY ALL
 )
 SELECT b.station_id, b.measure, k.bin::INT AS bin, b.lo + (k.bin - 1) * ((b.hi - b.lo) / 50) AS bin_lo,

@@ -6,7 +6,8 @@ WITH s AS ({usable_scores}), r AS (
   FROM s GROUP BY ALL
 ), c AS (
   SELECT s.model, s.target, s.split, s.label,
-    least(floor((s.prob - r.lo) / ((r.hi - r.lo) / 50)) + 1, 50)::INT AS bin, count(*) AS cnt
+    greatest(1, least(50, (floor((s.prob - r.lo) / ((r.hi - r.lo) / 50)) + 1) + (s.prob >= r.lo + (floor((s.prob - r.lo) / ((r.hi - r.lo) / 50)) + 1) * ((r.hi - r.lo) / 50))::INT
+      - (s.prob < r.lo + ((floor((s.prob - r.lo) / ((r.hi - r.lo) / 50)) + 1) - 1) * ((r.hi - r.lo) / 50))::INT))::INT AS bin, count(*) AS cnt
   FROM s JOIN r USING (model, target, split, label) GROUP BY ALL
 )
 SELECT r.model, r.target, r.split, r.label, k.bin::INT AS bin,

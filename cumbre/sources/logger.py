@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cumbre.config import (
     MEASURES,
@@ -43,9 +44,14 @@ _TIE_BREAK = ("TIMESTAMP", *RAW_SENSOR_COLUMNS, "site_id")
 _LINE_TIE_BREAK = (*_TIE_BREAK, "network_id", "file_name", "remarks")
 
 
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def parse_measure(raw: Column) -> Column:
-    """Trimmed text as double; NULL for empty, NaN, the -7999 sentinel and non-numbers."""
-    v = F.trim(raw).try_cast("double")
+    """Trimmed text as double; NULL for empty, NaN, the -7999 sentinel and non-numbers,
+    among them forms that only Java reads as numbers, such as `1.5f` or `Infinity`."""
+    text = F.trim(raw)
+    v = F.when(text.rlike(NUMBER), text.try_cast("double"))
     return F.when(v.isNull() | F.isnan(v) | (v == F.lit(MISSING_SENTINEL)), F.lit(None)).otherwise(v)
 
 
@@ -164,4 +170,11 @@ def write_partitioned(df: DataFrame, path: str, time_col: str = "ts") -> None:
 
 def read_partitioned(spark, path: str) -> DataFrame:
     """Read a table written by `write_partitioned` back with its original columns."""
-    return spark.read.parquet(path).drop("year")
+    return read_by_site(spark, path).drop("year")
+
+
+def read_by_site(spark, path: str) -> DataFrame:
+    """A table partitioned by site_id, whose ids stay text: Spark would read `0012` as 12."""
+    guessed = spark.read.parquet(path).schema
+    kinds = [StructField(f.name, StringType() if f.name == "site_id" else f.dataType) for f in guessed]
+    return spark.read.schema(StructType(kinds)).parquet(path)

@@ -1,12 +1,8 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
-
-
-def data_root(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+from sample_data import data_root
 
 
 @pytest.fixture(scope="session")
