@@ -25,7 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality model, learned from the labelled ones, scores below 0.5."""
     labels = table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = quality_model.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality_model.fit(quality_model.labelled_texts(docs.select("doc_id", "text"), labels))
     return quality_model.score_quality(docs, model, into="_score").where("_score >= 0.5").select(*docs.columns)
 
 

@@ -29,7 +29,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Texts of up to so many bytes are merged directly.
 LEAF = 16
 #: So many merged leaves and windows are remembered, as words share many of them.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
+#: Rows handled at a time, which bounds a worker's memory.
+SLICE = 500
 
 
 class BytePairEncoder:
@@ -41,7 +43,7 @@ class BytePairEncoder:
         self.split = regex.compile(SPLIT)
         opens = np.zeros(max(self.tokens) + 1, dtype=bool)
         opens[[rank for token, rank in self.ranks.items() if token.startswith(b" ")]] = True
-        self.words = WordCache(self.encode, opens, limit=800_000)
+        self.words = WordCache(self.encode, opens)
         self.merge = lru_cache(REMEMBERED)(self._merge)
         self.window = lru_cache(REMEMBERED)(lambda *ids: self._merge(b"".join([self.tokens[i] for i in ids])))
 
@@ -111,9 +113,10 @@ def encode(docs: DataFrame, rank_file: bytes, text_col: str = "text", into: str
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared)
         for batch in texts:
-            ids = [encoder.words.ids(t or "") for t in batch.to_pylist()]
-            ends = np.cumsum([0, *[len(x) // 4 for x in ids]]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+            for row in range(0, len(batch), SLICE):
+                ids = [encoder.words.ids(t or "") for t in batch.slice(row, SLICE).to_pylist()]
+                ends = np.cumsum([0, *[len(x) // 4 for x in ids]]).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
 
     return docs.withColumn(into, run.asNondeterministic()(F.col(text_col)))
 
@@ -126,10 +129,11 @@ def decode(tokens: DataFrame, rank_file: bytes, ids_col: str = "ids", into: str
     def run(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared)
         for batch in ids:
-            # slices of one flat array: a list of Python numbers for a whole batch would take gigabytes
-            size = np.array(batch.value_lengths().fill_null(0))
-            flat, ends = batch.flatten().to_numpy(), np.cumsum(size)
-            yield pa.array([encoder.decode(flat[b - n : b].tolist()) for b, n in zip(ends.tolist(), size.tolist())], pa.binary())
+            for row in range(0, len(batch), SLICE):
+                part = batch.slice(row, SLICE)
+                size = np.array(part.value_lengths().fill_null(0))
+                flat, ends = part.flatten().to_numpy(), np.cumsum(size)
+                yield pa.array([encoder.decode(flat[b - n : b].tolist()) for b, n in zip(ends.tolist(), size.tolist())], pa.binary())
 
     return tokens.withColumn(into, run.asNondeterministic()(F.col(ids_col)))
 

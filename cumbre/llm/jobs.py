@@ -75,7 +75,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     held_out = in_fold("doc_id", 3, 1)
     labels = table(spark, root, "labels").where(~held_out).select("doc_id", "quality")
-    scored = quality_model.score_quality(docs, quality_model.fit(docs.join(labels, "doc_id")), into="score")
+    scored = quality_model.score_quality(docs, quality_model.fit(quality_model.labelled_texts(docs, labels)), into="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

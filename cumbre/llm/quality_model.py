@@ -80,6 +80,11 @@ def fit_pairs(x: np.ndarray, y: np.ndarray, pairs: int, ridge: float = 1e-3, ste
     return QualityModel(mean, scale, w, float(np.quantile(raw, len(bad) / len(y))), float(raw.std() / 4 + 1e-9))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", sample_rows: int = 20_000) -> DataFrame:
+    """The texts of at most about `sample_rows` labels. So few are broadcast, and no text is shuffled."""
+    return docs.join(F.broadcast(bounded_sample(labels, sample_rows)), id_col)
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample_rows: int = 20_000,
         pairs: int = 100_000) -> QualityModel | None:
     """Learns from at most about `sample_rows` labelled rows, whose features go to the driver

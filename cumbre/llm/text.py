@@ -46,7 +46,7 @@ class WordCache:
     _BESIDE_SPACE = re.compile(r" \s|\s ")
     _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], opens: np.ndarray, limit: int = 1_500_000):
+    def __init__(self, encode: Callable[[str], Sequence[int]], opens: np.ndarray, limit: int = 900_000):
         self.encode, self.opens, self.limit = encode, opens, limit
         self.known: dict[str, bytes] = {}
 
