@@ -43,7 +43,7 @@ class BytePairEncoder:
         self.split = regex.compile(SPLIT)
         opens = np.zeros(max(self.tokens) + 1, dtype=bool)
         opens[[rank for token, rank in self.ranks.items() if token.startswith(b" ")]] = True
-        self.words = WordCache(self.encode, opens)
+        self.words = WordCache(self.encode, opens, limit=600_000)
         self.merge = lru_cache(REMEMBERED)(self._merge)
         self.window = lru_cache(REMEMBERED)(lambda *ids: self._merge(b"".join([self.tokens[i] for i in ids])))
 
