@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from cumbre.llm import repeats
 
+SLICE = 1 << 16  # suffixes compared at a time, which bounds the memory
 RESULT = "n_bytes long, n_removed long, n_spans long, kept {kind}"
 
 
@@ -30,15 +31,23 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.nd
         return
     text = np.repeat(np.arange(len(texts)), count)
     place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-    width = max(map(len, texts))
-    suffixes = np.array([texts[t][p:] for t, p in zip(text.tolist(), place.tolist())], dtype=f"S{width}")
-    order = np.argsort(suffixes, kind="stable")
-    text, place = text[order], place[order]
-    left = np.array([texts[t][p - 1] if p else -1 - t for t, p in zip(text.tolist(), place.tolist())])
-    size = np.array([len(t) for t in texts])[text] - place
-    letters = suffixes[order].view(np.uint8).reshape(-1, width)
-    differ = letters[1:] != letters[:-1]
-    common = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+    sizes = np.array([len(t) for t in texts])
+    width = int(sizes.max())
+    # zeros after each text fill up its suffixes; of equal ones the shorter comes first, as in a suffix array
+    padded = np.frombuffer(b"".join([t.ljust(len(t) + width, b"\0") for t in texts]), dtype=np.uint8)
+    begin = (np.cumsum(sizes + width) - sizes - width)[text] + place
+    size = sizes[text] - place
+    by_size = np.argsort(size, kind="stable")
+    text, place, begin, size = (x[by_size] for x in (text, place, begin, size))
+    suffixes = np.lib.stride_tricks.sliding_window_view(padded, width)
+    order = np.argsort(suffixes[begin].view(f"S{width}").ravel(), kind="stable")
+    text, place, begin, size = (x[order] for x in (text, place, begin, size))
+    left = np.where(place > 0, padded[begin - 1].astype(np.int64), -1 - text)
+    common = np.zeros(len(text) - 1, dtype=np.int64)
+    for i in range(0, len(common), SLICE):
+        letters = suffixes[begin[i : i + SLICE + 1]]
+        differ = letters[1:] != letters[:-1]
+        common[i : i + SLICE] = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
     common = np.minimum(common, np.minimum(size[1:], size[:-1]))
     turns = np.r_[0, np.cumsum(left[1:] != left[:-1])]  # equal at two ends: all bytes between are equal
 
