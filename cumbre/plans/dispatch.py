@@ -211,3 +211,9 @@ def station_snapshot(spark: SparkSession, root: str, splits: Splits = DEFAULT_SP
         "inversion", "any_inversion", "rh_gradient", "elevation_span", "distance_km",
         F.coalesce(F.col("_lag"), F.lit(48)).cast("long").alias("lag_min"),
     )
+
+
+def monthly_energy_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and month, how much demand renewables covered, what was left over and what diesel supplied."""
+    rows = base.with_position(base.imputed(spark, root), base.stations(spark, root))
+    return D.energy_balance(D.dispatch_rows(rows.where(F.col("position") == SUMMIT)))
