@@ -172,6 +172,12 @@ def test_byte_strings_of_earlier_documents_go(docs):
     assert suffix_array_dedup.remove_long_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeats_with_zero_bytes_are_found():
+    texts = [b"a\0\0\0", b"\0\0\0\0a", b"xa\0\0", b"\0\0"]
+    found = {(int(t), int(p) + i) for n, ts, ps in suffix_array_dedup.maximal_repeats(texts, 3) for t, p in zip(ts, ps) for i in range(n - 2)}
+    assert found == {(0, 0), (0, 1), (1, 0), (1, 1), (2, 1)}
+
+
 def test_maximal_repeats_have_all_occurrences():
     found = {(n, tuple(sorted(zip(t.tolist(), p.tolist())))) for n, t, p in suffix_array_dedup.maximal_repeats([b"xabcdy", b"zabcdw", b"qabcr"], 3)}
     assert found == {(4, ((0, 1), (1, 1))), (3, ((0, 1), (1, 1), (2, 1)))}
