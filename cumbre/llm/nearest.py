@@ -8,6 +8,10 @@ random rotation the leading dimensions are a fair sample of all, so the product
 scaled up, estimates the whole with a known spread. What survives is scored exactly, in double
 precision, on the original vectors.
 
+How many lists a query probes is measured, not fixed: on a sample, the fewest that hold the wanted
+share of the true neighbours. Neighbours within a sample lie further apart than those in the whole
+table, and so in lists further down the order, so a sample rather asks for too many lists.
+
 Equal vectors are searched once and share their result; of each set of equal vectors the k + 1
 smallest ids can appear in a result, so no others are kept as candidates. A list longer than
 `chunk` rows is dealt out over several tasks, and so are its queries.
@@ -53,6 +57,18 @@ def fit_centroids(x: np.ndarray, lists: int, rounds: int = 8, seed: int = 7) ->
     return c
 
 
+def enough_probes(x: np.ndarray, queries: np.ndarray, centroids: np.ndarray, k: int, recall: float) -> int:
+    """The fewest lists to probe for that share of the queries' k nearest rows of x, themselves left out."""
+    own = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in np.array_split(x, -(-len(x) // 4096))])
+    held = np.zeros(len(centroids), dtype=np.int64)  # neighbours in the i-th list that a query probes
+    for q in np.array_split(queries, -(-len(queries) // 64)):
+        top = np.argpartition(-(q @ x.T), min(k, len(x) - 1), axis=1)[:, : k + 1]
+        other = (x[top] != q[:, None]).any(axis=2)
+        turn = np.argsort(np.argsort(-(q @ centroids.T), axis=1), axis=1)
+        held += np.bincount(np.take_along_axis(turn, own[top], axis=1)[other], minlength=len(held))
+    return int(np.searchsorted(np.cumsum(held), recall * held.sum())) + 1 if held.any() else len(held)
+
+
 def scan_list(x: np.ndarray, queries: np.ndarray, k: int, caution: float = 3.0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its up to k best rows of x: query row, rows of x, exact inner products."""
     n, dims = x.shape
@@ -89,12 +105,14 @@ def _usable(v: Column) -> Column:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-            lists: int | None = None, probes: int | None = None, sample_rows: int = 50_000, chunk: int = 20_000) -> DataFrame:
+            lists: int | None = None, probes: int | None = None, sample_rows: int = 50_000, chunk: int = 20_000,
+            recall: float = 0.95) -> DataFrame:
     """The k nearest vectors of each query but itself: query_id, rank (from 1), id, score.
 
     `queries` are rows of `vectors`. The number of lists grows with the square root of the number
     of vectors, up to 8192; centroids are fitted on at most about `sample_rows` vectors. Every
-    vector is indexed.
+    vector is indexed. Unless `probes` is given, each query probes as many lists as it takes to
+    find the share `recall` of the true neighbours.
     """
     spark = vectors.sparkSession
     columns = [F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")]
@@ -113,9 +131,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
 
     n = copies.count()
     lists = lists or int(min(8192, max(1, n**0.5 / 2)))
-    probes = probes or max(8, lists // 4)
-    sample = bounded_sample(copies.select("v"), sample_rows).toArrow()
-    centroids = spark.sparkContext.broadcast(fit_centroids(matrix(sample.column(0)), lists))
+    sample = matrix(bounded_sample(copies.select("v"), sample_rows).toArrow().column(0))
+    fitted = fit_centroids(sample, lists)
+    if probes is None:
+        tried = bounded_sample(searched.select("v"), 500).toArrow()
+        probes = enough_probes(sample, matrix(tried.column(0)), fitted, k, recall) if tried.num_rows else 1
+    centroids = spark.sparkContext.broadcast(fitted)
 
     def assign(how_many: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,6 +37,14 @@ def test_nearest_reaches_most_of_the_true_ones(spark):
     assert nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_recall_holds_without_clusters_in_a_larger_table(spark):
+    x = np.random.default_rng(4).standard_normal((6000, 48)).round(4)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["id"]) for r in nearest(vectors, vectors.where("vec_id % 60 = 0"), k=10).collect()}
+    true = {(q, i) for q in range(0, 6000, 60) for i in [i for i in np.argsort(-(x @ x[q])).tolist() if i != q][:10]}
+    assert len(found) == len(true) == 1000 and len(found & true) >= 900
+
+
 BLOCK, ALLOW = ["net/", "a.com/x/"], ["b.net/en/", "org/", "a.com/x/y/"]
 URLS = [
     None, "", "b.net/en/", "http://", "http://b.net", "http://b.net/en", "http://b.net/en/", "HTTP://Sub.B.NET/en/1?q=/de/#/", "http://b.net/de/",
