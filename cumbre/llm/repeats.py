@@ -15,8 +15,12 @@ The work has four steps:
    elsewhere.
 4. Each block marks its documents accordingly.
 
-All steps read one shuffle of the documents. A passage that very many documents share costs one
-row for each block, not for each document.
+All steps read one shuffle of the documents. Inside a passage that very many documents share, runs
+are equal and cost one row for each block, not for each document. At its edges they also hold each
+document's own text and differ. An anchor with very many different runs is therefore given up: its
+windows stand alone, each with a hash of the whole window as its anchor. Equal windows still meet,
+those that occur once drop out in step 2, and no task gets all runs of a common phrase. A sample of
+the documents tells which anchors these are; that decides where windows meet, not what is found.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ from pyspark.sql.types import StructField, StructType
 from cumbre.llm.text import byte_texts
 
 BLOCK_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20  # text for each group of documents, and of runs
+MEETING = 2000  # about as many different runs of one anchor may meet in one task
+SAMPLED = 32  # one in so many documents is looked at to find anchors with more
 TYPES = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
 REPORTED = "bucket long, block long, anchors binary, again binary"
 ANSWERED = "block long, bucket long, anchors binary"
@@ -118,6 +124,26 @@ def find_runs(units: Units, window: int, gram: int) -> Runs:
     return Runs(doc[first], first, windows[inside], h[at[first]])
 
 
+def window_hashes(units: Units, first: np.ndarray, window: int) -> np.ndarray:
+    h = np.zeros(len(first), dtype=np.uint64)
+    for i in range(window):
+        h = h * _ODD + units.hashes[first + i]
+    return _mix(h)
+
+
+def stand_alone(units: Units, runs: Runs, window: int, crowded: np.ndarray) -> Runs:
+    """The runs, but those with a crowded anchor as single windows with anchors of their own."""
+    apart = np.isin(runs.anchor, crowded)
+    if not apart.any():
+        return runs
+    times = np.where(apart, runs.windows, 1)
+    run = np.repeat(np.arange(len(times)), times)
+    first = runs.first[run] + np.arange(len(run)) - np.repeat(np.cumsum(times) - times, times)
+    anchor, alone = runs.anchor[run], apart[run]
+    anchor[alone] = window_hashes(units, first[alone], window)
+    return Runs(runs.doc[run], first, np.where(alone, 1, runs.windows[run]), anchor)
+
+
 @dataclass(frozen=True)
 class Search:
     """What counts as a repeat, and how the runs that meet are resolved.
@@ -145,11 +171,12 @@ class Block:
     runs: Runs
 
     @classmethod
-    def of(cls, search: Search, rows: pa.Table) -> Block:
+    def of(cls, search: Search, rows: pa.Table, crowded: np.ndarray) -> Block:
         ids, texts = rows.column("id").to_pylist(), byte_texts(rows.column("text"))
         order = sorted(range(len(ids)), key=lambda i: (ids[i], texts[i]))
         units = search.units([texts[i] for i in order])
-        return cls(search, np.array(order), np.array([ids[i] for i in order]), units, find_runs(units, search.window, search.gram))
+        runs = stand_alone(units, find_runs(units, search.window, search.gram), search.window, crowded)
+        return cls(search, np.array(order), np.array([ids[i] for i in order]), units, runs)
 
     def texts(self, runs: np.ndarray) -> list[bytes]:
         first = self.runs.first[runs]
@@ -183,6 +210,20 @@ def _numbers(column: pa.ChunkedArray, dtype: str) -> list[np.ndarray]:
     return [np.frombuffer(x, dtype=dtype) for x in column.to_pylist()]
 
 
+def crowded_anchors(rows: DataFrame, search: Search, blocks: int) -> np.ndarray:
+    """Anchors that have more than about MEETING different runs."""
+    def look(table: pa.Table) -> pa.Table:
+        units = search.units(byte_texts(table.column("text")))
+        runs = find_runs(units, search.window, search.gram)
+        # the first and the last window overlap, so they tell the whole run
+        ends = [window_hashes(units, x, search.window) for x in (runs.first, runs.first + runs.windows - 1)]
+        return pa.table({"anchor": runs.anchor.view(np.int64), "run": (ends[0] * _ODD + ends[1]).view(np.int64)})
+
+    some = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(SAMPLED)) == 0).select("text", F.pmod("block", F.lit(1 + blocks // SAMPLED)).alias("part"))
+    many = some.groupBy("part").applyInArrow(look, "anchor long, run long").distinct().groupBy("anchor").count().where(F.col("count") > MEETING // SAMPLED)
+    return many.select("anchor").toArrow().column(0).to_numpy().view(np.uint64)
+
+
 def remove_repeats(docs: DataFrame, search: Search, finish: Callable[[Units, int, np.ndarray], tuple], result: str,
                    id_col: str, text_col: str, into: str) -> DataFrame:
     """Adds a struct column `into` of type `result` with what `finish` makes of each document.
@@ -196,6 +237,7 @@ def remove_repeats(docs: DataFrame, search: Search, finish: Callable[[Units, int
     rows = docs.select(
         F.struct(*others).alias("row"), F.coalesce(key, F.lit(int(LAST))).alias("id"), F.col(text_col).alias("text"),
         F.pmod(F.xxhash64(key, F.when(key.isNull(), F.col(text_col))), F.lit(blocks)).alias("block"))
+    crowded = crowded_anchors(rows, search, blocks)
 
     def by_bucket(anchors: np.ndarray) -> list[tuple[int, np.ndarray]]:
         bucket = (anchors % np.uint64(buckets)).astype(np.int64)
@@ -204,7 +246,7 @@ def remove_repeats(docs: DataFrame, search: Search, finish: Callable[[Units, int
         return [(int(bucket[part[0]]), part) for part in np.split(order, cuts) if len(part)]
 
     def report(table: pa.Table) -> pa.Table:
-        anchors, times = np.unique(Block.of(search, table).runs.anchor, return_counts=True)
+        anchors, times = np.unique(Block.of(search, table, crowded).runs.anchor, return_counts=True)
         block = table.column("block")[0].as_py()
         # a bucket's size is bounded, so half of the hash tells its anchors apart; a mix-up costs a look, no more
         return _packed([(b, block, (anchors[part] >> np.uint64(32)).astype("<u4").tobytes(), (times[part] > 1).tobytes())
@@ -232,7 +274,7 @@ def remove_repeats(docs: DataFrame, search: Search, finish: Callable[[Units, int
     def send(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows or not answers.num_rows:
             return _packed([], SENT)
-        block = Block.of(search, table)
+        block = Block.of(search, table, crowded)
         _, _, first, texts = block.distinct(shared_anchors(block, answers))
         if not texts:
             return _packed([], SENT)
@@ -300,7 +342,7 @@ def remove_repeats(docs: DataFrame, search: Search, finish: Callable[[Units, int
         return np.cumsum(change[:-1]) > 0
 
     def complete(table: pa.Table, verdicts: pa.Table) -> pa.Table:
-        block = Block.of(search, table)
+        block = Block.of(search, table, crowded)
         removed = mark(block, verdicts)
         done = _packed([finish(block.units, i, removed) for i in range(len(block.ids))], result)
         row = table.column("row").take(pa.array(block.order))

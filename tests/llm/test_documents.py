@@ -3,6 +3,7 @@
 All texts here are made up for the tests.
 """
 
+import dataclasses
 import random
 from collections import Counter
 
@@ -11,7 +12,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from cumbre.llm import byte_bpe, language_id, packing, quality_model, quality_rules, simhash, substring_dedup, suffix_array_dedup
+from cumbre.llm import byte_bpe, language_id, packing, quality_model, quality_rules, repeats, simhash, substring_dedup, suffix_array_dedup
 from cumbre.llm.jobs import tokenizer_file
 
 PASSAGE = " ".join(f"shared{i}" for i in range(30))
@@ -172,6 +173,28 @@ def test_byte_strings_of_earlier_documents_go(docs):
     assert suffix_array_dedup.remove_long_repeats(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("remove, size", [(substring_dedup.remove_repeated_passages, 20), (suffix_array_dedup.remove_long_repeats, 50)])
+def test_runs_around_a_common_phrase_do_not_all_meet(spark, monkeypatch, remove, size):
+    phrase = " ".join(f"common{i}" for i in range(12))
+    texts = [f"{words(2 * i, 14, 10**6)} {phrase} {words(2 * i + 1, 14, 10**6)}" for i in range(5000)]
+    texts += [" ".join(texts[7].split()[5:33]), "new " + texts[8]]
+    original = repeats.remove_repeats
+
+    def bounded(docs, search, *others):
+        def resolve(runs, ids):
+            assert len(runs) < 2500
+            return search.resolve(runs, ids)
+        return original(docs, dataclasses.replace(search, resolve=resolve), *others)
+
+    monkeypatch.setattr(repeats, "remove_repeats", bounded)
+    out = by_id(remove(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), into="rest"))
+    first = {}
+    for i, t in enumerate(texts):
+        units = t.split() if size == 20 else t.encode()
+        gone = removed(units, lambda x, s: first.setdefault(tuple(x), i) != i, size)
+        assert out[i]["rest"]["n_removed"] == len(gone), i
+
+
 def test_repeats_with_zero_bytes_are_found():
     texts = [b"a\0\0\0", b"\0\0\0\0a", b"xa\0\0", b"\0\0"]
     found = {(int(t), int(p) + i) for n, ts, ps in suffix_array_dedup.maximal_repeats(texts, 3) for t, p in zip(ts, ps) for i in range(n - 2)}
