@@ -85,12 +85,14 @@ def recurrent_batch_score(spark: SparkSession, root: str, lookback: int = 96) ->
 
 
 def _fit_and_score(spark, root, kind: str, lookback: int, max_iter: int, depth: int = 6,
-                   epochs: tuple[int, ...] = (10, 25, 50)) -> DataFrame:
-    windows = WN.flatten_windows(_target_windows(spark, root, lookback)).persist()
+                   epochs: tuple[int, ...] = (10, 25, 50), train_rows: int | None = None) -> DataFrame:
+    windows = WN.flatten_windows(_target_windows(spark, root, lookback)).drop("x").persist()
     out = []
     for target in TARGETS:
         data = windows.where(F.col("target") == target)
         train = data.where(F.col("split") == "train")
+        if train_rows is not None and (total := train.count()) > train_rows:
+            train = train.sample(fraction=train_rows / total, seed=42)
         classes = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).first()
         if not classes["n"] or classes["p"] in (None, 0) or classes["p"] == classes["n"]:
             continue
@@ -111,21 +113,25 @@ def _fit_and_score(spark, root, kind: str, lookback: int, max_iter: int, depth:
     return reduce(DataFrame.unionByName, out)
 
 
-def boosted_trees_fit(spark: SparkSession, root: str, lookback: int = 8, max_iter: int = 10, depth: int = 4) -> DataFrame:
-    """Boosted trees per target on flattened windows; test-split scores.
-    Lookback and boosting rounds are parameters; the defaults keep a
-    routine run short."""
-    return _fit_and_score(spark, root, "gbt", lookback, max_iter, depth)
+def boosted_trees_fit(spark: SparkSession, root: str, lookback: int = 96, max_iter: int = 300, depth: int = 6,
+                      train_rows: int | None = None) -> DataFrame:
+    """Boosted trees per target on flattened windows of a whole day; test-split scores.
+    `train_rows` bounds the cost: about so many labelled training windows per target,
+    drawn at random, are learned from. By default all are."""
+    return _fit_and_score(spark, root, "gbt", lookback, max_iter, depth, train_rows=train_rows)
 
 
-def neural_classifier_fit(spark: SparkSession, root: str, lookback: int = 8, epochs: tuple[int, ...] = (5, 15)) -> DataFrame:
-    """Class-balanced neural classifier per target, best epoch count by validation loss; test scores."""
-    return _fit_and_score(spark, root, "mlp", lookback, 0, epochs=epochs)
+def neural_classifier_fit(spark: SparkSession, root: str, lookback: int = 96, epochs: tuple[int, ...] = (10, 25, 50),
+                          train_rows: int | None = None) -> DataFrame:
+    """Class-balanced neural classifier per target, best epoch count by validation loss; test scores.
+    `train_rows` is the same bound as for the boosted trees."""
+    return _fit_and_score(spark, root, "mlp", lookback, 0, epochs=epochs, train_rows=train_rows)
 
 
-def train_and_compare(spark: SparkSession, root: str, lookback: int = 8) -> DataFrame:
+def train_and_compare(spark: SparkSession, root: str, lookback: int = 96, train_rows: int | None = None) -> DataFrame:
     """Labels, split, scale, window, fit both model kinds per target, test scores."""
-    return boosted_trees_fit(spark, root, lookback).unionByName(neural_classifier_fit(spark, root, lookback))
+    trees = boosted_trees_fit(spark, root, lookback, train_rows=train_rows)
+    return trees.unionByName(neural_classifier_fit(spark, root, lookback, train_rows=train_rows))
 
 
 def feature_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
