@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumbre.llm import (
-    byte_bpe, language_id, nearest, packing, quality_model, quality_rules, simhash, substring_dedup, suffix_array_dedup, url_filter,
+    byte_bpe, language_id, lexical_search, nearest, packing, quality_model, quality_rules, simhash, substring_dedup, suffix_array_dedup,
+    url_filter, vector_dedup, whitening,
 )
 from cumbre.llm.text import in_fold
 
@@ -96,3 +97,28 @@ def without_long_repeats(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     return suffix_array_dedup.remove_long_repeats(docs, least=50, into="rest").select(
         "doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans", F.sha2("rest.kept", 256).alias("kept_sha256"))
+
+
+def distinct_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Which vectors of one label are nearly equal, and which one stands for each group of them."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding", "label")
+    found = vector_dedup.near_duplicates(vectors, least=0.93).drop("embedding", "label")
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the eight strongest principal components, scaled to deviation 1."""
+    vectors = table(spark, root, "embeddings").select("vec_id", whitening.to_steps(F.col("embedding")).alias("x")).where("x is not null")
+    model = whitening.fit(vectors.select("x"))
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(e / model.total)) for e in model.variances])
+    found = whitening.whiten(vectors, model, "x").select("vec_id", "whitened.deviation", F.posexplode("whitened.values").alias("i", "whitened"))
+    return found.select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                        explained[F.col("i")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    found = lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"), k=10)
+    return found.withColumnsRenamed({"query": "item_id", "id": "doc_id"})

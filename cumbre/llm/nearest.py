@@ -98,7 +98,7 @@ def scan_list(x: np.ndarray, queries: np.ndarray, k: int, caution: float = 3.0)
         yield i, alive[best], score[best]
 
 
-def _usable(v: Column) -> Column:
+def usable(v: Column) -> Column:
     """Neither null nor zero, and all components finite."""
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     return v.isNotNull() & finite & F.exists(v, lambda x: x != 0)
@@ -116,12 +116,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     """
     spark = vectors.sparkSession
     columns = [F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")]
-    rows = vectors.select(*columns).where(F.col("id").isNotNull() & _usable(F.col("v")))
+    rows = vectors.select(*columns).where(F.col("id").isNotNull() & usable(F.col("v")))
     widths = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").head()
     if widths is None:
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
     rows = rows.where(F.size("v") == widths["n"])
-    asked = queries.select(*columns).where(F.col("id").isNotNull() & _usable(F.col("v")) & (F.size("v") == widths["n"]))
+    asked = queries.select(*columns).where(F.col("id").isNotNull() & usable(F.col("v")) & (F.size("v") == widths["n"]))
 
     # equal vectors: one representative and the ids that can appear in a result
     nth = F.row_number().over(Window.partitionBy("v").orderBy("id"))
