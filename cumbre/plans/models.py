@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumbre.config import DEFAULT_SPLITS, SUMMIT, Splits
-from cumbre.functions.expr import station_time
+from cumbre.operators import event_models as EM
 from cumbre.operators import features as FE
 from cumbre.operators import labels as L
 from cumbre.operators import models as MD
+from cumbre.operators import verification as V
 from cumbre.operators import windows as WN
 from cumbre.plans import base
 from cumbre.session import scratch_path
@@ -22,38 +23,37 @@ from cumbre.sources.tables import read_table
 
 # The eight summit inputs of the sequence models, in input order.
 MODEL_FEATURES = ("kt", "ramp_15m", "solar_kw", "temp_c", "rh_avg", "wind_speed_ms", "rain_mm", "dewpoint_depression")
+SCORES = "model string, target string, split string, site_id string, ts timestamp_ntz, label int, prob double"
+SKILL = ("target", "model", "n_samples", "n_positive", "pr_auc", "pod", "far", "csi", "f1", "bss", "reload_diff")
 TARGETS = {"solar_ramp_3h": ("solar_ramp", "3h"), "heavy_rain_3h": ("heavy_rain", "3h")}
 
 
+def summit_inputs(spark: SparkSession, root: str, splits: Splits = DEFAULT_SPLITS, keep_observed: bool = False) -> DataFrame:
+    """Summit rows with the model features, their split, and the 3 h ramp and rain labels."""
+    rows = base.with_position(base.imputed(spark, root, keep_observed=keep_observed), base.stations(spark, root))
+    summit = FE.add_dewpoint(FE.kt_features(rows.where(F.col("position") == SUMMIT), splits))
+    ramp = L.solar_ramp_labels(summit, {"3h": 12}).select("station_id", "ts", F.col("label").alias("solar_ramp_3h"))
+    rain = L.heavy_rain_labels(summit, L.heavy_rain_threshold(summit, splits), {"3h": 12}).select(
+        "station_id", "ts", F.col("label").alias("heavy_rain_3h"))
+    keep = ["site_id", "station_id", "ts", *MODEL_FEATURES] + (["observed"] if keep_observed else [])
+    found = summit.select(*keep).withColumn("split", L.split_column("ts", splits))
+    return found.join(ramp, ["station_id", "ts"], "left").join(rain, ["station_id", "ts"], "left")
+
+
 def model_input(spark: SparkSession, root: str, splits: Splits = DEFAULT_SPLITS, keep_observed: bool = False) -> DataFrame:
-    """Summit rows with standardised inputs (training mean and population
-    deviation per station), split, and the 3 h ramp and rain labels."""
-    st = base.stations(spark, root)
-    rows = base.imputed(spark, root, keep_observed=keep_observed)
-    rows = base.with_position(rows, st)
-    kt = FE.add_dewpoint(FE.kt_features(rows, splits))
-    ramp = L.solar_ramp_labels(kt.where(F.col("position") == SUMMIT), {"3h": 12}).select(
-        "station_id", "ts", F.col("label").alias("solar_ramp_3h")
-    )
-    thr = L.heavy_rain_threshold(rows, splits)
-    rain = L.heavy_rain_labels(rows.where(F.col("position") == SUMMIT), thr, {"3h": 12}).select(
-        "station_id", "ts", F.col("label").alias("heavy_rain_3h")
-    )
-    summit = kt.where(F.col("position") == SUMMIT)
-    train = F.col("ts") < station_time(splits.train_end)
+    """Summit inputs standardised by the training mean and population deviation of their station."""
+    summit = summit_inputs(spark, root, splits, keep_observed)
+    train = F.col("split") == "train"
     stats = summit.groupBy("station_id").agg(
         *[F.avg(F.when(train, F.col(c))).alias(f"_mu_{c}") for c in MODEL_FEATURES],
         *[F.stddev_pop(F.when(train, F.col(c))).alias(f"_sd_{c}") for c in MODEL_FEATURES],
     )
-    z = summit.join(stats, "station_id", "left")
     cols = {}
     for c in MODEL_FEATURES:
         sd = F.col(f"_sd_{c}")
         v = (F.col(c) - F.col(f"_mu_{c}")) / F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd)
         cols[c] = F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)
-    z = z.withColumns(cols).withColumn("split", L.split_column("ts", splits))
-    keep = ["site_id", "station_id", "ts", "split", *MODEL_FEATURES] + (["observed"] if keep_observed else [])
-    return z.select(*keep).join(ramp, ["station_id", "ts"], "left").join(rain, ["station_id", "ts"], "left")
+    return summit.join(stats, "station_id", "left").withColumns(cols).select(*summit.columns)
 
 
 def lookback_windows(spark: SparkSession, root: str, lookback: int = 96, target: str = "solar_ramp_3h") -> DataFrame:
@@ -84,54 +84,78 @@ def recurrent_batch_score(spark: SparkSession, root: str, lookback: int = 96) ->
     return MD.recurrent_scores(_target_windows(spark, root, lookback), read_table(spark, root, "rnn_weights"))
 
 
-def _fit_and_score(spark, root, kind: str, lookback: int, max_iter: int, depth: int = 6,
-                   epochs: tuple[int, ...] = (10, 25, 50), train_rows: int | None = None) -> DataFrame:
-    windows = WN.flatten_windows(_target_windows(spark, root, lookback)).drop("x").persist()
-    out = []
-    for target in TARGETS:
-        data = windows.where(F.col("target") == target)
-        train = data.where(F.col("split") == "train")
-        if train_rows is not None and (total := train.count()) > train_rows:
-            train = train.sample(fraction=train_rows / total, seed=42)
-        classes = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).first()
-        if not classes["n"] or classes["p"] in (None, 0) or classes["p"] == classes["n"]:
-            continue
-        test = data.where(F.col("split") == "test")
-        if kind == "gbt":
-            model = MD.fit_boosted_trees(train, max_iter=max_iter, depth=depth)
-        else:
-            val = data.where(F.col("split") == "val").withColumn("label", F.col("label").cast("double"))
-            model = MD.fit_neural(train, val, lookback * len(MODEL_FEATURES), epochs=epochs)[0]
-        scored = MD.positive_probability(model.transform(test))
-        out.append(scored.select(
-            F.lit(kind).alias("model"), F.lit(target).alias("target"), "split", "site_id", "ts",
-            F.col("label").cast("int").alias("label"), "prob",
-        ))
-    windows.unpersist()
-    if not out:
-        return spark.createDataFrame([], MD.SCORES_SCHEMA)
-    return reduce(DataFrame.unionByName, out)
-
-
-def boosted_trees_fit(spark: SparkSession, root: str, lookback: int = 96, max_iter: int = 300, depth: int = 6,
-                      train_rows: int | None = None) -> DataFrame:
-    """Boosted trees per target on flattened windows of a whole day; test-split scores.
-    `train_rows` bounds the cost: about so many labelled training windows per target,
-    drawn at random, are learned from. By default all are."""
-    return _fit_and_score(spark, root, "gbt", lookback, max_iter, depth, train_rows=train_rows)
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written under the shared folder and read back, so that it is computed once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def neural_classifier_fit(spark: SparkSession, root: str, lookback: int = 96, epochs: tuple[int, ...] = (10, 25, 50),
-                          train_rows: int | None = None) -> DataFrame:
-    """Class-balanced neural classifier per target, best epoch count by validation loss; test scores.
-    `train_rows` is the same bound as for the boosted trees."""
-    return _fit_and_score(spark, root, "mlp", lookback, 0, epochs=epochs, train_rows=train_rows)
+def _test_scores(inputs: DataFrame, fitted: list[EM.EventModel]) -> DataFrame:
+    """Scores of every model on its test samples, written and read back."""
+    scores = inputs.sparkSession.createDataFrame([], SCORES)
+    for m in fitted:
+        found = m.with_probability(m.samples(inputs.where("split = 'test'")))
+        scores = scores.unionByName(found.select(F.lit(m.kind).alias("model"), F.lit(m.target).alias("target"), "split", "site_id", "ts", "label", "prob"))
+    return _stored(scores, "test-scores")
 
 
-def train_and_compare(spark: SparkSession, root: str, lookback: int = 96, train_rows: int | None = None) -> DataFrame:
-    """Labels, split, scale, window, fit both model kinds per target, test scores."""
-    trees = boosted_trees_fit(spark, root, lookback, train_rows=train_rows)
-    return trees.unionByName(neural_classifier_fit(spark, root, lookback, train_rows=train_rows))
+def boosted_trees_fit(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """Boosted trees per target on flattened windows of a whole day; test-split scores.
+    Settings are those of `fit_event_models`."""
+    inputs = _stored(summit_inputs(spark, root), "model-inputs")
+    return _test_scores(inputs, EM.fit_event_models(inputs, list(TARGETS), MODEL_FEATURES, [EM.TREES], **settings))
+
+
+def neural_classifier_fit(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """Class-balanced neural classifier per target, best epoch count by validation loss; test scores."""
+    inputs = _stored(summit_inputs(spark, root), "model-inputs")
+    return _test_scores(inputs, EM.fit_event_models(inputs, list(TARGETS), MODEL_FEATURES, [EM.NEURAL], **settings))
+
+
+def train_and_compare(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """Both model kinds fitted for every target; their skill on the test split."""
+    inputs = _stored(summit_inputs(spark, root), "model-inputs")
+    scores = _test_scores(inputs, EM.fit_event_models(inputs, list(TARGETS), MODEL_FEATURES, **settings))
+    return skill(scores)
+
+
+def skill(scores: DataFrame) -> DataFrame:
+    """Areas, contingency scores and Brier skill of every model and target."""
+    group = ["model", "target"]
+    curve = V.pr_curve(scores, group)
+    found = V.pr_auc(scores, group, curve).join(V.roc_auc(scores, group, curve), group)
+    return found.join(V.contingency_scores(scores, 0.5, group), group).join(V.brier_skill(scores, group), group)
+
+
+def saved_model_skill(spark: SparkSession, root: str, folder: str | None = None, **settings) -> DataFrame:
+    """Both model kinds fitted, saved under `folder` and loaded again; the test skill of the loaded ones.
+
+    `reload_diff` is the largest difference between a sample's probability before saving and after
+    loading. The skill is also written there as JSON. By default the folder is a new one in the
+    session's shared folder."""
+    folder = folder or scratch_path(spark, "event-models")
+    inputs = _stored(summit_inputs(spark, root), "model-inputs")
+    test = inputs.where("split = 'test'")
+    scores, moved = spark.createDataFrame([], SCORES), spark.createDataFrame([], "model string, target string, reload_diff double")
+    for fitted in EM.fit_event_models(inputs, list(TARGETS), MODEL_FEATURES, **settings):
+        path = f"{folder}/{fitted.target}/{fitted.kind}"
+        fitted.save(spark, path)
+        loaded = EM.load(spark, path)
+        name = {"model": F.lit(loaded.kind), "target": F.lit(loaded.target)}
+        both = _stored(loaded.with_probability(fitted.with_probability(loaded.samples(test), "before")).drop("features").withColumns(name), "reloaded")
+        scores = scores.unionByName(both.select(*scores.columns))
+        moved = moved.unionByName(both.groupBy("model", "target").agg(F.max(F.abs(F.col("prob") - F.col("before"))).alias("reload_diff")))
+    counts = [
+        EM.samples(test, t, MODEL_FEATURES, settings.get("lookback", 96), {c: (0.0, 1.0) for c in MODEL_FEATURES})
+        .agg(F.count("*").alias("n_samples"), F.count_if(F.col("label") == 1).alias("n_positive"))
+        .select(F.lit(t).alias("target"), F.explode(F.array(F.lit(EM.TREES), F.lit(EM.NEURAL))).alias("model"), "n_samples", "n_positive")
+        for t in TARGETS
+    ]
+    out = reduce(DataFrame.unionByName, counts).join(skill(scores).drop("n_samples", "n_positive"), ["target", "model"], "left")
+    out = out.join(moved, ["target", "model"], "left").select(*SKILL)
+    out.coalesce(1).write.option("ignoreNullFields", "false").json(f"{folder}/skill")
+    return spark.read.schema(out.schema).json(f"{folder}/skill")
 
 
 def feature_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:

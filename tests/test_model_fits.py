@@ -1,32 +1,92 @@
-"""How much the model jobs learn from by default."""
+"""What the model jobs learn from, and that fitted models work, save and reload. All samples are made up."""
 
+import datetime as dt
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
+
+from cumbre.operators import boosting, event_models as EM
+from cumbre.operators.boosting import Boosting
+from cumbre.plans import labels, models
+
+
+def samples(spark, x, **targets):
+    rows = [(t, int(y), v) for t, label in targets.items() for y, v in zip(label, x.tolist())]
+    return spark.createDataFrame(rows, "target string, label int, features array<float>").repartition(3)
+
+
+def test_trees_learn_several_targets_and_reload(spark, tmp_path):
+    x = np.random.default_rng(1).random((900, 40)).astype(np.float32)
+    truth = {"a": (x[:, 3] > 0.6) ^ (x[:, 31] > 0.5), "b": x[:, 17] > 0.9, "one class": np.zeros(900)}
+    fitted = boosting.fit(samples(spark, x, **truth), Boosting(rounds=40, depth=3, rate=0.3, positive_weight=1.0))
+    assert set(fitted) == {"a", "b"}
+    for target, trees in fitted.items():
+        assert trees.feature.shape == (40, 7) and trees.value.shape == (40, 8)
+        assert np.mean((trees.probability(x) > 0.5) == truth[target]) > 0.97
+        boosting.save(spark, trees, str(tmp_path / target))
+        assert (boosting.load(spark, str(tmp_path / target)).probability(x) == trees.probability(x)).all()
+    scored = samples(spark, x, a=truth["a"]).withColumn("prob", boosting.probability(fitted["a"], F.col("features"))).toPandas()
+    assert np.allclose(scored["prob"], fitted["a"].probability(np.stack(scored["features"])))
+
+
+def test_first_split_is_the_best_of_all(spark):
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 9, (200, 20)).astype(np.float32)
+    y = (x[:, 11] + rng.normal(0, 2, 200) > 5).astype(int)
+    settings = Boosting(rounds=1, depth=1, rate=1.0, sample_share=1.0, feature_share=1.0, positive_weight=3.0)
+    trees = boosting.fit(samples(spark, x, a=y), settings)["a"]
+    g, h = np.where(y == 1, 3, 1) * (0.5 - y), np.where(y == 1, 3, 1) * 0.25
+
+    def gain(feature, cut):
+        left = x[:, feature] <= cut
+        return sum(g[p].sum() ** 2 / (h[p].sum() + 1) for p in (left, ~left)) if min(h[left].sum(), h[~left].sum()) >= 1 else 0
+
+    best = max((gain(f, c), f, c) for f in range(20) for c in range(9))
+    assert np.isclose(gain(trees.feature[0, 0], trees.threshold[0, 0]), best[0])
+    left = x[:, trees.feature[0, 0]] <= trees.threshold[0, 0]
+    assert np.allclose(trees.value[0], [-g[p].sum() / (h[p].sum() + 1) for p in (left, ~left)])
+
 
-from cumbre.plans import models
+def steps(spark, n, names=("u", "v")):
+    start = dt.datetime(2022, 1, 1)
+    rows = [(s, split, start + dt.timedelta(minutes=15 * i), float(i % 7), None if i == 3 else float(i % 5), int(i % 7 > 3))
+            for s in ("0012", "b") for split in ("train", "val", "test") for i in range(n)]
+    return spark.createDataFrame(rows, f"site_id string, split string, ts timestamp_ntz, {names[0]} double, {names[1]} double, event int")
 
 
-class Fitting(Exception):
-    pass
+def test_fits_see_a_whole_day_and_all_training_rows(spark, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(EM.boosting, "fit", lambda train, settings: seen.update(trees=(train.count(), len(train.first()["features"]), settings)) or {})
+    monkeypatch.setattr(EM, "fit_neural", lambda train, val, width, epochs: seen.update(neural=(train.count(), width, epochs)) or (None, 0, 0.0))
+    inputs = steps(spark, 200).persist()
+    EM.fit_event_models(inputs, ["event"], ["u", "v"])
+    assert seen == {"trees": (2 * 104, 192, Boosting(rounds=300, depth=6, rate=0.05)), "neural": (2 * 104, 192, (10, 25, 50))}
+    EM.fit_event_models(inputs, ["event"], ["u", "v"], train_rows=200)
+    assert 0 < seen["trees"][0] < 208 and seen["trees"][0] == seen["neural"][0]
 
 
-@pytest.mark.parametrize("job, fit, settings", [
-    (models.boosted_trees_fit, "fit_boosted_trees", {"max_iter": 300, "depth": 6}),
-    (models.neural_classifier_fit, "fit_neural", {"epochs": (10, 25, 50)}),
-    (models.train_and_compare, "fit_boosted_trees", {"max_iter": 300, "depth": 6}),
-])
-def test_fits_see_a_whole_day_and_all_training_rows(spark, monkeypatch, job, fit, settings):
-    def windows(spark, root, lookback):
-        return spark.range(40).selectExpr(
-            "'a' site_id", "'train' split", "id ts", f"array_repeat(array_repeat(float(id), 8), {lookback}) x", "int(id % 2) label", "'solar_ramp_3h' target")
+def test_models_score_the_same_after_reloading(spark, tmp_path):
+    inputs = steps(spark, 60)
+    fitted = EM.fit_event_models(inputs, ["event"], ["u", "v"], lookback=4, boosting_settings=Boosting(rounds=20, depth=2), epochs=(30,))
+    assert {m.kind for m in fitted} == {EM.TREES, EM.NEURAL}
+    for m in fitted:
+        m.save(spark, str(tmp_path / m.kind))
+        again = EM.load(spark, str(tmp_path / m.kind))
+        assert (again.features, again.lookback, again.settings["epochs" if m.kind == EM.NEURAL else "rounds"]) == (("u", "v"), 4, 30 if m.kind == EM.NEURAL else 20)
+        out = again.with_probability(m.with_probability(again.samples(inputs.where("split = 'test'")), "before"))
+        assert out.columns == ["site_id", "split", "ts", "label", "features", "before", "prob"]
+        out = out.toPandas()
+        assert len(out) == 2 * 56 and (out["before"] == out["prob"]).all()
+        assert out["prob"][out["label"] == 1].min() > out["prob"][out["label"] == 0].max()
 
-    def stop(train, *others, **given):
-        raise Fitting(train.count(), len(train.first()["features"]), given)
 
-    monkeypatch.setattr(models, "_target_windows", windows)
-    monkeypatch.setattr(models.MD, fit, stop)
-    with pytest.raises(Fitting) as caught:
-        job(spark, "")
-    assert caught.value.args == (40, 96 * 8, settings)
-    with pytest.raises(Fitting) as caught:
-        job(spark, "", train_rows=20)
-    assert 0 < caught.value.args[0] < 40
+def test_saved_model_skill_counts_the_labelled_test_samples(spark, root, tmp_path):
+    out = models.saved_model_skill(spark, root, str(tmp_path / "models"), boosting_settings=Boosting(rounds=5), epochs=(3,)).toPandas()
+    assert len(out) == 4 and tuple(out.columns) == models.SKILL
+    ramps = labels.solar_ramp_labels(spark, root).where("is_target and horizon = '3h' and label is not null and ts >= timestamp_ntz'2024-07-01'").toPandas()
+    expected = [own.sort_values("ts")["label"].iloc[95:-1] for _, own in ramps.groupby("site_id")]
+    for r in out[out["target"] == "solar_ramp_3h"].itertuples():
+        assert (r.n_samples, r.n_positive) == (sum(map(len, expected)), sum(map(sum, expected)))
+        assert r.reload_diff <= 1e-6 and 0 < r.pr_auc <= 1 and 0 <= r.csi <= 1
+    assert spark.read.json(str(tmp_path / "models" / "skill")).count() == 4
