@@ -24,23 +24,28 @@ def _w(key: Sequence[str], order: str, descending: bool = False):
     return Window.partitionBy(*key).orderBy(o)
 
 
-def forward_fill_expr(c: str, limit: int | None, key=KEY, order: str = "ts") -> Column:
-    """Latest non-NULL value among the previous `limit` rows and this one."""
-    lo = Window.unboundedPreceding if limit is None else -int(limit)
-    return F.last(F.col(c), ignorenulls=True).over(_w(key, order).rowsBetween(lo, 0))
-
-
-def backward_fill_expr(c: str, limit: int, key=KEY, order: str = "ts") -> Column:
-    """Earliest non-NULL value among this row and the next `limit` rows."""
-    return F.first(F.col(c), ignorenulls=True).over(_w(key, order).rowsBetween(0, int(limit)))
+def _carry(df: DataFrame, cols: Iterable[str], limit: int | None, key: Sequence[str], order: str, descending: bool) -> DataFrame:
+    """The last known value up to each row in the given direction, if at most `limit` rows away. The value
+    runs along with its row number, so the cost of a row doesn't depend on the limit."""
+    cols = list(cols)
+    running = _w(key, order, descending).rowsBetween(Window.unboundedPreceding, 0)
+    if limit is None:
+        return df.withColumns({c: F.last(c, ignorenulls=True).over(running) for c in cols})
+    known = {f"_at_{c}": F.last(F.when(F.col(c).isNotNull(), F.col("_pos")), ignorenulls=True).over(running) for c in cols}
+    found = df.withColumn("_pos", F.row_number().over(_w(key, order, descending)))
+    found = found.withColumns(known | {f"_last_{c}": F.last(c, ignorenulls=True).over(running) for c in cols})
+    found = found.withColumns({c: F.when(F.col("_pos") - F.col(f"_at_{c}") <= limit, F.col(f"_last_{c}")) for c in cols})
+    return found.select(*df.columns)
 
 
 def forward_fill(df: DataFrame, cols: Iterable[str], limit: int | None = None, key=KEY, order: str = "ts") -> DataFrame:
-    return df.withColumns({c: forward_fill_expr(c, limit, key, order) for c in cols})
+    """Latest known value among the previous `limit` rows and this one."""
+    return _carry(df, cols, limit, key, order, descending=False)
 
 
 def backward_fill(df: DataFrame, cols: Iterable[str], limit: int = 96, key=KEY, order: str = "ts") -> DataFrame:
-    return df.withColumns({c: backward_fill_expr(c, limit, key, order) for c in cols})
+    """Earliest known value among this row and the next `limit` rows."""
+    return _carry(df, cols, limit, key, order, descending=True)
 
 
 def zero_fill_with_indicator(df: DataFrame, c: str = "rain_mm", flag: str = "rain_missing") -> DataFrame:

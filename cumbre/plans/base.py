@@ -3,12 +3,17 @@ folder and returns a lazy DataFrame, so a job's whole plan is optimised at once.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumbre.config import DEFAULT_POLICY, MEASURES, ImputePolicy
 from cumbre.operators.fill import impute
 from cumbre.operators.grid import regular_grid
+from cumbre.session import scratch_path
 from cumbre.sources.logger import clean_lines
 from cumbre.sources.tables import read_table
 
@@ -31,14 +36,44 @@ def grid(spark: SparkSession, root: str) -> DataFrame:
     return regular_grid(readings(spark, root), stations(spark, root))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written under the shared folder and read back, so that it is computed once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+_filled: ContextVar[dict[tuple, DataFrame] | None] = ContextVar("filled", default=None)
+
+
+def fills_gaps_once(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For jobs that use the gap-filled readings in several places: they are computed once, stored,
+    and read wherever the job or a job that it calls needs them."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, root: str, *args, **settings) -> DataFrame:
+        if _filled.get() is not None:
+            return job(spark, root, *args, **settings)
+        before = _filled.set({})
+        try:
+            return job(spark, root, *args, **settings)
+        finally:
+            _filled.reset(before)
+    return run
+
+
 def imputed(spark: SparkSession, root: str, policy: ImputePolicy = DEFAULT_POLICY, keep_observed: bool = False) -> DataFrame:
     """Gap-filled grid readings, every measure complete.  With `keep_observed`,
     `observed` marks grid steps at which the station delivered a reading."""
+    known, key = _filled.get(), (root, repr(policy), keep_observed)
+    if known is not None and key in known:
+        return known[key]
     g = grid(spark, root)
-    if not keep_observed:
-        return impute(g, policy)
-    g = g.withColumn("observed", F.greatest(*[F.col(m).isNotNull().cast("int") for m in MEASURES]) == 1)
-    return impute(g, policy, measures=list(MEASURES))
+    if keep_observed:
+        g = g.withColumn("observed", F.greatest(*[F.col(m).isNotNull().cast("int") for m in MEASURES]) == 1)
+    filled = impute(g, policy, measures=list(MEASURES))
+    if known is not None:
+        filled = known[key] = stored(filled, "filled")
+    return filled
 
 
 def with_position(df: DataFrame, st: DataFrame) -> DataFrame:

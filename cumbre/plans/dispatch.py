@@ -53,6 +53,7 @@ def dispatch_distribution(spark: SparkSession, root: str) -> DataFrame:
     return D.color_shares(dispatch_index(spark, root))
 
 
+@base.fills_gaps_once
 def heuristic_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Rule-based ramp and rain probabilities per station step."""
     rows = kt_rows(spark, root)
@@ -61,6 +62,7 @@ def heuristic_probabilities(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@base.fills_gaps_once
 def sky_status(spark: SparkSession, root: str) -> DataFrame:
     """clear / partly_cloudy / cloudy per station step from kt."""
     return kt_rows(spark, root).select("station_id", "ts", X.sky_status("kt").alias("status"))
@@ -88,15 +90,12 @@ def _pair_lag(lags: DataFrame, st: DataFrame, pos_a: int, pos_b: int, name: str)
     )
 
 
-def alert_inputs_from(readings: DataFrame, st: DataFrame, pairs: DataFrame, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
+def alert_inputs_from(filled: DataFrame, st: DataFrame, pairs: DataFrame, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
     """Per site step: coastal and mid ramps, summit lapse deviation and the
     humidity gradient, with the pair lags that set the warning lead times,
-    from any readings table (gridded and gap-filled here)."""
+    from any table of gap-filled readings."""
     from cumbre.operators.features import kt_features
-    from cumbre.operators.fill import impute
-    from cumbre.operators.grid import regular_grid
 
-    filled = impute(regular_grid(readings, st))
     rows = kt_features(filled, splits).join(st.select("station_id", "position", "elevation_m"), "station_id")
     coast_t = TR.at_position("temp_c", COAST)
     coast_z = TR.at_position("elevation_m", COAST)
@@ -110,7 +109,7 @@ def alert_inputs_from(readings: DataFrame, st: DataFrame, pairs: DataFrame, spli
 
 
 def alert_inputs(spark: SparkSession, root: str) -> DataFrame:
-    return alert_inputs_from(base.readings(spark, root), base.stations(spark, root), base.station_pairs(spark, root))
+    return alert_inputs_from(base.imputed(spark, root), base.stations(spark, root), base.station_pairs(spark, root))
 
 
 def rule_alert_rows(inputs: DataFrame, t=DEFAULT_THRESHOLDS) -> DataFrame:
@@ -132,6 +131,7 @@ def rule_alert_rows(inputs: DataFrame, t=DEFAULT_THRESHOLDS) -> DataFrame:
     )
 
 
+@base.fills_gaps_once
 def rule_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Cross-station early-warning alerts per site step."""
     return rule_alert_rows(alert_inputs(spark, root))
@@ -139,11 +139,13 @@ def rule_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily summaries
 
+@base.fills_gaps_once
 def most_eventful_day(spark: SparkSession, root: str, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
     """Per site, the test day with the most solar ramp activity."""
     return D.most_eventful_day(summit_kt_rows(spark, root), splits.val_end)
 
 
+@base.fills_gaps_once
 def dispatch_timeline(spark: SparkSession, root: str, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
     """Per site, the daytime dispatch timeline of the chosen day, display-rounded."""
     summit = summit_kt_rows(spark, root)
@@ -165,6 +167,7 @@ def _inversions(spark, root):
     return TR.lapse_rate(base.imputed(spark, root).join(st, "station_id"))
 
 
+@base.fills_gaps_once
 def annual_event_rates(spark: SparkSession, root: str) -> DataFrame:
     """Yearly rates of 3 h ramp labels per month and of summit inversions, per site."""
     from cumbre.plans.labels import ramp_labels
@@ -175,6 +178,7 @@ def annual_event_rates(spark: SparkSession, root: str) -> DataFrame:
     return D.annual_rates(summit, ramp3h, inv)
 
 
+@base.fills_gaps_once
 def station_snapshot(spark: SparkSession, root: str, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
     """Per site, each station's conditions at 10:00 of the chosen day, with transect totals."""
     st = base.stations(spark, root)

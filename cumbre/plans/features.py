@@ -57,11 +57,13 @@ def approx_clearsky_envelope(spark: SparkSession, root: str, splits: Splits = DE
     return FE.clearsky_envelope(base.imputed(spark, root), splits, approximate=True)
 
 
+@base.fills_gaps_once
 def kt_features(spark: SparkSession, root: str) -> DataFrame:
     """Clear-sky index per reading with its ramps and variability."""
     return kt_rows(spark, root).select("station_id", "ts", *KT_COLUMNS)
 
 
+@base.fills_gaps_once
 def daytime_flag(spark: SparkSession, root: str) -> DataFrame:
     """Daytime per site step from the summit station's clear-sky envelope."""
     rows = base.with_position(kt_rows(spark, root, keep_envelope=True), base.stations(spark, root))
@@ -69,6 +71,7 @@ def daytime_flag(spark: SparkSession, root: str) -> DataFrame:
     return summit.select("site_id", "ts", FE.daytime().alias("is_daytime"))
 
 
+@base.fills_gaps_once
 def kt_gradients(spark: SparkSession, root: str) -> DataFrame:
     """Coast and mid kt minus summit kt per site step."""
     rows = base.with_position(kt_rows(spark, root), base.stations(spark, root))
@@ -90,6 +93,7 @@ def humidity_gradient(spark: SparkSession, root: str) -> DataFrame:
     return TR.humidity_gradient(rows)
 
 
+@base.fills_gaps_once
 def upstream_lags(spark: SparkSession, root: str) -> DataFrame:
     """Lagged coastal and mid-station values that lead the summit."""
     rows = FE.add_dewpoint(kt_rows(spark, root))
@@ -156,6 +160,7 @@ def feature_table(spark: SparkSession, root: str, splits: Splits = DEFAULT_SPLIT
     return wide.drop(*drop)
 
 
+@base.fills_gaps_once
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The full per-site feature table with remaining gaps set to 0."""
     wide = feature_table(spark, root)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumbre.config import DEFAULT_SPLITS, Splits
+from cumbre.functions.expr import station_time
 from cumbre.operators import labels as L
 from cumbre.plans import base
 from cumbre.plans.features import kt_rows
@@ -20,6 +21,7 @@ def ramp_labels(spark: SparkSession, root: str) -> DataFrame:
     return L.solar_ramp_labels(rows)
 
 
+@base.fills_gaps_once
 def solar_ramp_labels(spark: SparkSession, root: str) -> DataFrame:
     """Sharp kt drop within 1 h, 3 h, 6 h and 12 h, per station step."""
     return ramp_labels(spark, root).select("site_id", "station_id", "ts", "horizon", "label", "is_target")
@@ -35,6 +37,7 @@ def rain_labels(spark: SparkSession, root: str, splits: Splits = DEFAULT_SPLITS)
     return L.heavy_rain_labels(rows, L.heavy_rain_threshold(rows, splits))
 
 
+@base.fills_gaps_once
 def heavy_rain_labels(spark: SparkSession, root: str) -> DataFrame:
     """Any single step above the site threshold within each horizon."""
     return rain_labels(spark, root)
@@ -54,6 +57,7 @@ def accumulation_thresholds(spark: SparkSession, root: str, splits: Splits = DEF
     return L.accumulation_thresholds(_sums(spark, root), splits)
 
 
+@base.fills_gaps_once
 def accumulation_labels(spark: SparkSession, root: str, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
     """Heavy accumulation per station step against the site's summit threshold."""
     sums = _sums(spark, root)
@@ -65,6 +69,7 @@ def smoothed_climatology(spark: SparkSession, root: str) -> DataFrame:
     return L.smoothed_climatology(base.imputed(spark, root))
 
 
+@base.fills_gaps_once
 def temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Temperature z-score against the climatology, with an extreme flag."""
     rows = base.imputed(spark, root)
@@ -86,13 +91,15 @@ def standardize(spark: SparkSession, root: str, sample: bool = False) -> DataFra
     return L.standardize_long(base.imputed(spark, root), sample=sample)
 
 
+@base.fills_gaps_once
 def class_weight(spark: SparkSession, root: str) -> DataFrame:
     """Positive-class weight per site and horizon from summit training labels."""
     lab = ramp_labels(spark, root).where(F.col("is_target"))
-    train = lab.where((F.col("ts") < F.lit(DEFAULT_SPLITS.train_end)) & F.col("label").isNotNull())
+    train = lab.where((F.col("ts") < station_time(DEFAULT_SPLITS.train_end)) & F.col("label").isNotNull())
     return L.class_weights(train)
 
 
+@base.fills_gaps_once
 def label_balance(spark: SparkSession, root: str) -> DataFrame:
     """Positives and rates for every label kind, horizon, station and split."""
     kinds = [
@@ -104,6 +111,7 @@ def label_balance(spark: SparkSession, root: str) -> DataFrame:
     return L.label_balance(allk.withColumn("split", L.split_column("ts")))
 
 
+@base.fills_gaps_once
 def persistence_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Skill of a persistence forecast of the summit ramp labels."""
     lab = ramp_labels(spark, root).where(F.col("is_target"))

@@ -28,6 +28,7 @@ SKILL = ("target", "model", "n_samples", "n_positive", "pr_auc", "pod", "far", "
 TARGETS = {"solar_ramp_3h": ("solar_ramp", "3h"), "heavy_rain_3h": ("heavy_rain", "3h")}
 
 
+@base.fills_gaps_once
 def summit_inputs(spark: SparkSession, root: str, splits: Splits = DEFAULT_SPLITS, keep_observed: bool = False) -> DataFrame:
     """Summit rows with the model features, their split, and the 3 h ramp and rain labels."""
     rows = base.with_position(base.imputed(spark, root, keep_observed=keep_observed), base.stations(spark, root))
@@ -84,38 +85,31 @@ def recurrent_batch_score(spark: SparkSession, root: str, lookback: int = 96) ->
     return MD.recurrent_scores(_target_windows(spark, root, lookback), read_table(spark, root, "rnn_weights"))
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """The table written under the shared folder and read back, so that it is computed once."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _test_scores(inputs: DataFrame, fitted: list[EM.EventModel]) -> DataFrame:
     """Scores of every model on its test samples, written and read back."""
     scores = inputs.sparkSession.createDataFrame([], SCORES)
     for m in fitted:
         found = m.with_probability(m.samples(inputs.where("split = 'test'")))
         scores = scores.unionByName(found.select(F.lit(m.kind).alias("model"), F.lit(m.target).alias("target"), "split", "site_id", "ts", "label", "prob"))
-    return _stored(scores, "test-scores")
+    return base.stored(scores, "test-scores")
 
 
 def boosted_trees_fit(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Boosted trees per target on flattened windows of a whole day; test-split scores.
     Settings are those of `fit_event_models`."""
-    inputs = _stored(summit_inputs(spark, root), "model-inputs")
+    inputs = base.stored(summit_inputs(spark, root), "model-inputs")
     return _test_scores(inputs, EM.fit_event_models(inputs, list(TARGETS), MODEL_FEATURES, [EM.TREES], **settings))
 
 
 def neural_classifier_fit(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Class-balanced neural classifier per target, best epoch count by validation loss; test scores."""
-    inputs = _stored(summit_inputs(spark, root), "model-inputs")
+    inputs = base.stored(summit_inputs(spark, root), "model-inputs")
     return _test_scores(inputs, EM.fit_event_models(inputs, list(TARGETS), MODEL_FEATURES, [EM.NEURAL], **settings))
 
 
 def train_and_compare(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Both model kinds fitted for every target; their skill on the test split."""
-    inputs = _stored(summit_inputs(spark, root), "model-inputs")
+    inputs = base.stored(summit_inputs(spark, root), "model-inputs")
     scores = _test_scores(inputs, EM.fit_event_models(inputs, list(TARGETS), MODEL_FEATURES, **settings))
     return skill(scores)
 
@@ -135,7 +129,7 @@ def saved_model_skill(spark: SparkSession, root: str, folder: str | None = None,
     loading. The skill is also written there as JSON. By default the folder is a new one in the
     session's shared folder."""
     folder = folder or scratch_path(spark, "event-models")
-    inputs = _stored(summit_inputs(spark, root), "model-inputs")
+    inputs = base.stored(summit_inputs(spark, root), "model-inputs")
     test = inputs.where("split = 'test'")
     scores, moved = spark.createDataFrame([], SCORES), spark.createDataFrame([], "model string, target string, reload_diff double")
     for fitted in EM.fit_event_models(inputs, list(TARGETS), MODEL_FEATURES, **settings):
@@ -143,7 +137,7 @@ def saved_model_skill(spark: SparkSession, root: str, folder: str | None = None,
         fitted.save(spark, path)
         loaded = EM.load(spark, path)
         name = {"model": F.lit(loaded.kind), "target": F.lit(loaded.target)}
-        both = _stored(loaded.with_probability(fitted.with_probability(loaded.samples(test), "before")).drop("features").withColumns(name), "reloaded")
+        both = base.stored(loaded.with_probability(fitted.with_probability(loaded.samples(test), "before")).drop("features").withColumns(name), "reloaded")
         scores = scores.unionByName(both.select(*scores.columns))
         moved = moved.unionByName(both.groupBy("model", "target").agg(F.max(F.abs(F.col("prob") - F.col("before"))).alias("reload_diff")))
     counts = [
@@ -158,6 +152,7 @@ def saved_model_skill(spark: SparkSession, root: str, folder: str | None = None,
     return spark.read.schema(out.schema).json(f"{folder}/skill")
 
 
+@base.fills_gaps_once
 def feature_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """The feature table with summit labels written partitioned by site and
     year under the shared folder, and read back."""

@@ -5,9 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cumbre.operators import fill
 from cumbre.operators.labels import persistence_skill, time_split
 from cumbre.operators.profile import density_histogram
+from cumbre.plans import base, dispatch, labels
 from cumbre.sources.logger import parse_measure, read_partitioned, write_partitioned
+from sample_data import data_root
 
 
 def test_split_does_not_follow_the_session_time_zone(spark):
@@ -48,3 +51,32 @@ def test_site_ids_stay_text(spark, tmp_path):
     rows = spark.createDataFrame([("0012", dt.datetime(2023, 1, 1), 1.0)], "site_id string, ts timestamp_ntz, v double")
     write_partitioned(rows, str(tmp_path / "t"))
     assert read_partitioned(spark, str(tmp_path / "t")).first()["site_id"] == "0012"
+
+
+@pytest.mark.parametrize("job", [dispatch.most_eventful_day, labels.class_weight])
+def test_jobs_do_not_follow_the_session_time_zone(spark, job):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    found = []
+    try:
+        for name in ("UTC", "America/Guayaquil", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found.append(sorted(map(str, job(spark, data_root("sf0.01")).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] and found[0] == found[1] == found[2]
+
+
+def test_carries_reach_no_further_than_their_limit(spark):
+    rows = spark.createDataFrame([("a", i, 1.0 * i if i in (2, 7) else None) for i in range(10)], "station_id string, ts int, v double")
+    forward = [r["v"] for r in fill.forward_fill(rows, ["v"], 2).orderBy("ts").collect()]
+    backward = [r["v"] for r in fill.backward_fill(rows, ["v"], 2).orderBy("ts").collect()]
+    assert forward == [None, None, 2, 2, 2, None, None, 7, 7, 7]
+    assert backward == [2, 2, 2, None, None, 7, 7, 7, None, None]
+
+
+def test_gap_filled_readings_are_stored_once_for_a_job(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(base, "stored", lambda df, name: made.append(name) or df)
+    dispatch.rule_alerts(spark, data_root("sf0.001"))
+    dispatch.dispatch_index(spark, data_root("sf0.001"))
+    assert made == ["filled"]
