@@ -80,6 +80,10 @@ def grid_status(color: str | Column) -> Column:
     return F.when(c == "green", "STABLE").when(c == "red", "DEFICIT").otherwise("WATCH")
 
 
+def backup_state(color: str | Column) -> Column:
+    return F.when(col(color) == "red", "ACTIVE").otherwise("INACTIVE")
+
+
 def solar_kw_from_wm2(wm2: str | Column, panel_kw_per_wm2: float = 0.0008) -> Column:
     return col(wm2) * panel_kw_per_wm2
 
