@@ -84,6 +84,29 @@ def backup_state(color: str | Column) -> Column:
     return F.when(col(color) == "red", "ACTIVE").otherwise("INACTIVE")
 
 
+# ---------------------------------------------------------------- display text
+
+def number_text(value: str | Column, decimals: int = 1) -> Column:
+    """Fixed decimals; `--` for a missing number."""
+    c = col(value)
+    return F.when(c.isNull() | F.isnan(c), "--").otherwise(F.format_string(f"%.{decimals}f", c.cast("double")))
+
+
+def percent_text(share: str | Column) -> Column:
+    """A share of 1 in whole percent; `--` for a missing one."""
+    c = col(share)
+    return F.when(c.isNull() | F.isnan(c), "--").otherwise(F.concat(half_up(c * 100).cast("long").cast("string"), F.lit("%")))
+
+
+def time_text(ts: str | Column) -> Column:
+    return F.coalesce(F.date_format(col(ts), "HH:mm"), F.lit(""))
+
+
+def date_text(ts: str | Column) -> Column:
+    """Short month, day and year, such as `Mar 5, 2024`."""
+    return F.coalesce(F.date_format(col(ts), "MMM d, yyyy"), F.lit(""))
+
+
 def solar_kw_from_wm2(wm2: str | Column, panel_kw_per_wm2: float = 0.0008) -> Column:
     return col(wm2) * panel_kw_per_wm2
 

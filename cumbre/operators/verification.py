@@ -210,12 +210,12 @@ def platt_apply(scores: DataFrame, coef: DataFrame, group: Sequence[str] = ("mod
 
 
 def save_calibration(coef: DataFrame, path: str, settings: dict | None = None) -> None:
-    """Store fitted coefficients together with the settings that produced them."""
+    """Store fitted coefficients in a new folder, together with the settings that produced them."""
     meta = settings or {"objective": "0.5*a^2 + log loss", "feature": "ln(p/(1-p+1e-9)+1e-9)"}
     out = coef
     for k, v in meta.items():
         out = out.withColumn(f"setting_{k}", F.lit(str(v)))
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
 
 
 def calibrated_evaluation(scores: DataFrame) -> DataFrame:

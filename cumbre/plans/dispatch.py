@@ -12,6 +12,7 @@ from cumbre.operators import propagation as PR
 from cumbre.operators import transect as TR
 from cumbre.plans import base
 from cumbre.plans.features import kt_rows
+from cumbre.session import scratch_path
 from cumbre.sources.stations import station_dimension as _station_dimension
 
 DISPATCH_COLUMNS = ("site_id", "ts", "wind_power_kw", "rdi", "color", "state", "diesel")
@@ -76,7 +77,15 @@ def cross_correlation(spark: SparkSession, root: str, variable: str = "solar_kw"
     return PR.cross_correlation(series)
 
 
-def propagation_lags(spark: SparkSession, root: str) -> DataFrame:
+def propagation_lags(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The lag table, written as JSON for alerting elsewhere and read back."""
+    path = path or scratch_path(spark, "lags")
+    lags = lag_table(spark, root)
+    PR.write_lags_json(lags, path)
+    return spark.read.schema(lags.schema).json(path)
+
+
+def lag_table(spark: SparkSession, root: str) -> DataFrame:
     """Best lag, correlation and speed per station pair."""
     return PR.best_lags(cross_correlation(spark, root), base.station_pairs(spark, root))
 
@@ -205,7 +214,7 @@ def station_snapshot(spark: SparkSession, root: str, splits: Splits = DEFAULT_SP
     dist = pa.join(pb, "site_id").join(base.station_pairs(spark, root), ["site_id", "station_a", "station_b"]).groupBy("site_id").agg(
         F.first("distance_km").alias("distance_km")
     )
-    lag = _pair_lag(propagation_lags(spark, root), st, COAST, SUMMIT, "_lag")
+    lag = _pair_lag(lag_table(spark, root), st, COAST, SUMMIT, "_lag")
     out = near.join(site, "site_id").join(span, "site_id", "left").join(dist, "site_id", "left").join(lag, "site_id", "left")
     return out.select(
         "site_id", "station_id", "position", "name", "zone", "elevation_m", "ts",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumbre.operators import verification as V
+from cumbre.session import scratch_path
 from cumbre.sources.tables import read_table
 
 CURVE = ("model", "target", "split", "threshold", "tp", "fp", "precision", "recall")
@@ -65,9 +66,12 @@ def weighted_log_loss(spark: SparkSession, root: str) -> DataFrame:
     return V.weighted_log_loss(_scores(spark, root))
 
 
-def platt_calibration(spark: SparkSession, root: str) -> DataFrame:
-    """Logistic calibration fitted on the validation split per model and target."""
-    return V.platt_fit(_scores(spark, root).where(F.col("split") == "val"))
+def platt_calibration(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Logistic calibration fitted on the validation split per model and target, as stored with its settings."""
+    path = path or scratch_path(spark, "calibration")
+    fitted = V.platt_fit(_scores(spark, root).where(F.col("split") == "val"))
+    V.save_calibration(fitted, path)
+    return spark.read.parquet(path).select(*fitted.columns)
 
 
 def calibrated_evaluation(spark: SparkSession, root: str) -> DataFrame:

@@ -135,11 +135,11 @@ def repeat_rows(df: DataFrame, count_col: str, key_cols: tuple[str, ...], chunk:
     )
 
 
-def rejected_from_lines(lines: DataFrame) -> DataFrame:
+def rejected_from_lines(lines: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Lines that cannot become a reading, with reason bad_time, off_grid or
-    superseded.  Exact repeats appear as often as they occur."""
+    superseded, and their columns `also`.  Exact repeats appear as often as they occur."""
     parsed = with_parsed_time(lines)
-    out_cols = ("station_id", "record", "TIMESTAMP", "received_at")
+    out_cols = (*also, "station_id", "record", "TIMESTAMP", "received_at")
     bad = parsed.where(F.col("time_status") != "ok").select(*out_cols, F.col("time_status").alias("reason"))
 
     ok = parsed.where(F.col("time_status") == "ok")
