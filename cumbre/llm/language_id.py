@@ -8,7 +8,9 @@ the language with the largest corrected count wins.
 
 Texts: null or without any letter gives `und` with score 0. A text whose n-grams are in no
 filter gets the most frequent language of the training rows, with score 0. Ties go to the more
-frequent language, then to the smaller name.
+frequent language, then to the smaller name. Repeated rows are predicted, and learned from, one by one.
+An empty table gives an empty result; without labelled rows every text gets `und`. An existing
+column named like `into` is replaced.
 """
 
 from collections.abc import Iterator
@@ -75,32 +77,30 @@ class LanguageFilter:
         return self.languages[best], float(min(1.0, c[best] / len(g)))
 
 
-def fit(train: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 4000,
-        least_share: float = 1e-5, bits: int = 21) -> LanguageFilter:
+def fit(train: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 4000) -> LanguageFilter:
     """Builds the filter from labelled rows.
 
-    At most about `rows_per_language` rows of each language are read. A language contains the
-    n-grams that make up at least `least_share` of its own, hence 1 / least_share at most, which
-    bounds both the filter and what reaches the driver.
+    At most about `rows_per_language` rows of each language are read, drawn at random; a language contains
+    every n-gram of its rows. That bounds what reaches the driver. The filter has at least eight times as many
+    rows as a language has n-grams, so at most an eighth of a language's bits is set by each hash.
     """
     labelled = train.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
     size = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(size, key=lambda x: (-size[x], x))
     code = {x: i for i, x in enumerate(languages)}
 
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts: dict[int, list[np.ndarray]] = {}
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 parts.setdefault(code[lang], []).append(grams(text))
             for k, found in parts.items():
-                g, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.record_batch([pa.array(np.full(len(g), k, np.int32)), pa.array(g.astype(np.int64)), pa.array(n)], ["k", "gram", "n"])
+                g = np.unique(np.concatenate(found))
+                yield pa.record_batch([pa.array(np.full(len(g), k, np.int32)), pa.array(g.astype(np.int64))], ["k", "gram"])
 
     sampled = labelled.sampleBy("lang", {x: min(1.0, rows_per_language / n) for x, n in size.items()}, seed=7)
-    counted = sampled.mapInArrow(count_grams, "k int, gram long, n long").groupBy("k", "gram").agg(F.sum("n").alias("n"))
-    total = counted.groupBy("k").agg(F.sum("n").alias("total"))
-    kept = counted.join(F.broadcast(total), "k").where(F.col("n") >= least_share * F.col("total")).select("k", "gram").toPandas()
+    kept = sampled.mapInArrow(find_grams, "k int, gram long").distinct().toPandas()
+    bits = max(16, int(8 * kept["k"].value_counts().max()).bit_length()) if len(kept) else 1
 
     table = np.zeros((1 << bits, max(1, -(-len(languages) // 8))), dtype=np.uint8)
     for k, g in kept.groupby("k")["gram"]:

@@ -13,7 +13,9 @@ share of the true neighbours. Neighbours within a sample lie further apart than
 table, and so in lists further down the order, so a sample rather asks for too many lists.
 
 Equal vectors are searched once and share their result; of each set of equal vectors the k + 1
-smallest ids can appear in a result, so no others are kept as candidates. A list longer than
+smallest ids can appear in a result, so no others are kept as candidates. Of equal scores among the
+vectors searched, the smaller id comes first. A query probes more lists if those it would search hold
+too few vectors. A list longer than
 `chunk` rows is dealt out over several tasks, and so are its queries.
 
 Vectors that are null, zero, of another length than most, or that hold null or non-finite
@@ -138,20 +140,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
         probes = enough_probes(sample, matrix(tried.column(0)), fitted, k, recall) if tried.num_rows else 1
     centroids = spark.sparkContext.broadcast(fitted)
 
-    def assign(how_many: int):
+    def assign(how_many: int, held: np.ndarray | None = None):
+        """The closest lists; as many more as it takes to hold k + 1 vectors, if the lists' sizes are given."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             c = centroids.value
             for batch in batches:
                 if batch.num_rows:
-                    near = matrix(batch.column("v")) @ c.T
-                    m = min(how_many, len(c))
-                    best = np.argpartition(-near, m - 1, axis=1)[:, :m] if m < len(c) else np.tile(np.arange(m), (len(near), 1))
-                    row = np.repeat(np.arange(len(near)), m)
-                    yield pa.record_batch([batch.column(0).take(pa.array(row)), batch.column("v").take(pa.array(row)), pa.array(best.ravel().astype(np.int32))], ["id", "v", "list"])
+                    order = np.argsort(-(matrix(batch.column("v")) @ c.T), axis=1, kind="stable")
+                    few = np.zeros((len(order), 1)) if held is None else (np.cumsum(held[order], axis=1) < k + 1).sum(axis=1, keepdims=True) + 1
+                    row, turn = np.nonzero(np.arange(len(c)) < np.maximum(few, how_many))
+                    yield pa.record_batch([batch.column(0).take(pa.array(row)), batch.column("v").take(pa.array(row)), pa.array(order[row, turn].astype(np.int32))], ["id", "v", "list"])
         return run
 
     index = copies.select(F.col("candidate").alias("id"), "v").mapInArrow(assign(1), "id long, v array<double>, list int").checkpoint()
-    probed = searched.select(F.col("query").alias("id"), "v").mapInArrow(assign(probes), "id long, v array<double>, list int").checkpoint()
+    held = np.zeros(len(fitted), np.int64)
+    for r in index.groupBy("list").count().collect():
+        held[r["list"]] = r["count"]
+    probed = searched.select(F.col("query").alias("id"), "v").mapInArrow(assign(probes, held), "id long, v array<double>, list int").checkpoint()
 
     # rows of a list and queries that probe it meet in (row chunk, query chunk) cells
     parts = index.groupBy("list").agg(F.ceil(F.count("*") / chunk).cast("int").alias("row_parts"))
@@ -165,6 +170,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        left = left.sort_by("id")  # of equal scores the smaller ids are kept
         if left.num_rows and right.num_rows:
             ids, wanted = left.column("id").to_numpy(), right.column("id").to_numpy()
             for i, at, score in scan_list(matrix(left.column("v")), matrix(right.column("v")), k + 1):

@@ -20,7 +20,8 @@ are equal and cost one row for each block, not for each document. At its edges t
 document's own text and differ. An anchor with very many different runs is therefore given up: its
 windows stand alone, each with a hash of the whole window as its anchor. Equal windows still meet,
 those that occur once drop out in step 2, and no task gets all runs of a common phrase. A sample of
-the documents tells which anchors these are; that decides where windows meet, not what is found.
+the documents tells which anchors these are. They are marked in a table of fixed size, where others may
+share their bit; that decides where windows meet, not what is found.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from cumbre.llm.text import byte_texts
 
 BLOCK_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20  # text for each group of documents, and of runs
 MEETING = 2000  # about as many different runs of one anchor may meet in one task
+CROWDED_BITS = 1 << 22  # of the table that marks those anchors
 SAMPLED = 32  # one in so many documents is looked at to find anchors with more
 TYPES = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
 REPORTED = "bucket long, block long, anchors binary, again binary"
@@ -133,7 +135,8 @@ def window_hashes(units: Units, first: np.ndarray, window: int) -> np.ndarray:
 
 def stand_alone(units: Units, runs: Runs, window: int, crowded: np.ndarray) -> Runs:
     """The runs, but those with a crowded anchor as single windows with anchors of their own."""
-    apart = np.isin(runs.anchor, crowded)
+    place = runs.anchor % np.uint64(CROWDED_BITS)
+    apart = crowded[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & np.uint8(1) == 1
     if not apart.any():
         return runs
     times = np.where(apart, runs.windows, 1)
@@ -211,7 +214,7 @@ def _numbers(column: pa.ChunkedArray, dtype: str) -> list[np.ndarray]:
 
 
 def crowded_anchors(rows: DataFrame, search: Search, blocks: int) -> np.ndarray:
-    """Anchors that have more than about MEETING different runs."""
+    """A table of bits that marks the anchors with more than about MEETING different runs."""
     def look(table: pa.Table) -> pa.Table:
         units = search.units(byte_texts(table.column("text")))
         runs = find_runs(units, search.window, search.gram)
@@ -221,7 +224,10 @@ def crowded_anchors(rows: DataFrame, search: Search, blocks: int) -> np.ndarray:
 
     some = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(SAMPLED)) == 0).select("text", F.pmod("block", F.lit(1 + blocks // SAMPLED)).alias("part"))
     many = some.groupBy("part").applyInArrow(look, "anchor long, run long").distinct().groupBy("anchor").count().where(F.col("count") > MEETING // SAMPLED)
-    return many.select("anchor").toArrow().column(0).to_numpy().view(np.uint64)
+    marked = many.select(F.col("anchor").bitwiseAND(F.lit(CROWDED_BITS - 1)).alias("bit")).distinct().toArrow().column(0).to_numpy()
+    table = np.zeros(CROWDED_BITS, dtype=bool)
+    table[marked] = True
+    return np.packbits(table, bitorder="little")
 
 
 def remove_repeats(docs: DataFrame, search: Search, finish: Callable[[Units, int, np.ndarray], tuple], result: str,
@@ -233,7 +239,7 @@ def remove_repeats(docs: DataFrame, search: Search, finish: Callable[[Units, int
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
     blocks, buckets = (1 + size // x for x in (BLOCK_BYTES, BUCKET_BYTES))
     key = F.col(id_col).cast("long")
-    others = [c for c in docs.columns if c != text_col]
+    others = [c for c in docs.columns if c not in (text_col, into)]
     rows = docs.select(
         F.struct(*others).alias("row"), F.coalesce(key, F.lit(int(LAST))).alias("id"), F.col(text_col).alias("text"),
         F.pmod(F.xxhash64(key, F.when(key.isNull(), F.col(text_col))), F.lit(blocks)).alias("block"))

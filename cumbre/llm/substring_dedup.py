@@ -7,7 +7,8 @@ before: the matching statistic of that place against everything earlier. Where i
 threshold, a window ends that began earlier, and its words are removed.
 
 Null texts count as empty. Rows with the same id count as one document, told apart by the place
-of a window only. Rows without an id come after all others.
+of a window only. Rows without an id come after all others. An empty table gives an empty
+result. An existing column named like `into` is replaced.
 """
 
 from __future__ import annotations

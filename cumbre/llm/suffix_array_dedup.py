@@ -8,7 +8,8 @@ its occurrences are at hand, not just neighbours in the array. Every occurrence
 earliest document is removed.
 
 Null texts count as empty. Rows with the same id never remove from each other, and rows without
-an id come after all others. What is left can begin or end inside a character, so it is binary.
+an id come after all others. What is left can begin or end inside a character, so it is binary. An empty table gives an empty
+result. An existing column named like `into` is replaced.
 """
 
 from __future__ import annotations

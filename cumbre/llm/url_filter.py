@@ -9,7 +9,8 @@ second by mistake, and so on, until a level makes none. A key is listed if the f
 rejects it is an even one.
 
 Null URLs and URLs without `://` have an empty host and path and fit no rule; neither does an
-empty path, as each rule's path begins with a slash.
+empty path, as each rule's path begins with a slash. Repeated rows are judged one by one, and an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def candidate_keys(host: Column, path: Column, rules: list[str]) -> Column:
 
 
 class Level:
-    """One Bloom filter: its bits in 64-bit words, small enough to be part of the plan."""
+    """One Bloom filter, whose bits are a single binary value in the plan."""
 
     def __init__(self, keys: DataFrame, count: int, odds: float, number: int):
         """Lets about one in `odds` of other keys pass, for 1.44 log2(odds) bits a key."""
@@ -58,20 +59,18 @@ class Level:
         at = keys.select(F.explode(F.array(*self.positions(F.col("key")))).alias("at"))
         words = at.groupBy(F.floor(F.col("at") / 64).cast("int").alias("word")).agg(
             F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("bits")).collect()
-        self.words = [0] * (self.bits // 64)
-        for w in words:
-            self.words[w["word"]] = w["bits"]
+        held = {w["word"]: w["bits"] for w in words}
+        self.table = b"".join(held.get(i, 0).to_bytes(8, "little", signed=True) for i in range(self.bits // 64))
 
     def positions(self, key: Column) -> list[Column]:
         first, second = (F.pmod(F.xxhash64(F.lit(2 * self.number + i), key), F.lit(1 << 40)) for i in range(2))
         return [F.pmod(first + second * i, F.lit(self.bits)) for i in range(self.hashes)]
 
     def contains(self, key: Column) -> Column:
-        table = F.array(*[F.lit(w).cast("long") for w in self.words])
         hit = F.lit(True)
         for at in self.positions(key):
-            word = F.element_at(table, (F.floor(at / 64) + 1).cast("int"))
-            hit = hit & (F.getbit(word, (at % 64).cast("int")) == 1)
+            byte = F.substring(F.lit(self.table), (F.floor(at / 8) + 1).cast("int"), F.lit(1))
+            hit = hit & (F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (at % 8).cast("int")) == 1)
         return hit
 
 
@@ -124,4 +123,4 @@ def judge_urls(pages: DataFrame, block: list[str], allow: list[str], url_col: st
 
 
 def _keys(spark: SparkSession, rules: list[str]) -> DataFrame:
-    return spark.createDataFrame([(r,) for r in rules], "key string")
+    return spark.range(1).select(F.explode(F.split(F.lit("\0".join(rules)), "\0")).alias("key")).where("key != ''")

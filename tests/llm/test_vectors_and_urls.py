@@ -79,3 +79,34 @@ def test_longest_rule_decides(spark):
 def test_url_verdicts_match_sql(spark, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(jobs.url_verdicts(spark, root), root, URL_VERDICTS.format(pages=f"read_parquet('{root}/pages.parquet')"))
+
+
+def test_equal_scores_go_to_the_smaller_id(spark):
+    x = np.random.default_rng(6).integers(-1, 2, (400, 16)).astype(float)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(7)
+    found = {}
+    for r in nearest(vectors, vectors.where("vec_id % 10 = 0"), k=20, lists=6, probes=6).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["id"])
+    asked = [q for q in range(0, 400, 10) if x[q].any()]
+    usable = np.flatnonzero(x.any(axis=1))
+    assert found == {q: [i for i in usable[np.lexsort((usable, -(x[usable] @ x[q])))].tolist() if i != q][:20] for q in asked}
+
+
+def test_small_lists_do_not_cut_results(spark):
+    rng = np.random.default_rng(9)
+    sizes = [900, 5, 3, 2]
+    x = np.concatenate([20 * np.eye(16)[i] + 0.1 * rng.standard_normal((n, 16)) for i, n in enumerate(sizes)])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    out = nearest(vectors, vectors.where("vec_id >= 890"), k=20, lists=4, probes=1).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in out} == {i: 20 for i in range(890, 910)}
+
+
+def test_long_rule_lists_are_exact(spark):
+    rules = [f"host{i}.com/p{i % 3}/" for i in range(3000)]
+    pages = spark.createDataFrame([(i, f"http://www.host{i}.com/p{i % 5}/x") for i in range(0, 6000, 7)], "page_id long, url string")
+    out = judge_urls(pages, rules[:2000], rules[2000:]).collect()
+    assert len(out) == 858
+    for r in out:
+        i = r["page_id"]
+        fits = i < 3000 and i % 5 == i % 3
+        assert (r["rule"], r["verdict"]) == ((rules[i] if fits else None), "block" if fits and i < 2000 else "allow")
