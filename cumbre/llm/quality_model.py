@@ -6,7 +6,9 @@ The score at the quantile that equals the share of bad documents then splits goo
 is mapped to 0.5.
 
 Texts: null counts as empty and gets a score like any other text. Labelled rows with a null text
-or label are left out of the fit. Without rows of both labels every document scores 0.5.
+or label are left out of the fit, repeated labels count one by one. Without rows of both labels every
+document scores 0.5. An empty table gives an empty result. An existing column named like `into` is
+replaced.
 """
 
 from collections.abc import Iterator

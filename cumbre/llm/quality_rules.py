@@ -6,7 +6,8 @@ the documents that the earlier rules leave over. The order changes the cost, nev
 a document is kept if it breaks no rule.
 
 Texts: null counts as empty; an empty text has no words and fails the base rules. Repeated rows
-are judged one by one, and all other columns pass through unchanged.
+are judged one by one, and all other columns pass through unchanged, but for one named like `into`,
+which is replaced. Texts of any length are judged whole. An empty table gives an empty result.
 """
 
 import time
@@ -114,6 +115,7 @@ def rule_order(sample: DataFrame, text_col: str = "text") -> list[str]:
                 row, spent = [], []
                 for name in names:
                     fresh = TextProfile(text)
+                    base_failed(fresh)  # a rule isn't charged for what the base rules have computed
                     began = time.perf_counter()
                     row.append(bool(RULES[name](fresh)))
                     spent.append(time.perf_counter() - began)
