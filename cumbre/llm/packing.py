@@ -39,7 +39,7 @@ def _tokenizer(definition: str) -> WordCache:
         vocabulary = model.get_vocab()
         opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         opens[[i for token, i in vocabulary.items() if token.startswith(BLANK)]] = True
-        _words[key] = WordCache(lambda text: model.encode_batch_fast([text], add_special_tokens=False)[0].ids, opens, limit=700_000)
+        _words[key] = WordCache(lambda text: model.encode_batch_fast([text], add_special_tokens=False)[0].ids, opens, limit=700_000, keep=400_000)
     return _words[key]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +40,15 @@ class WordCache:
     Fits byte-level models, which always split before a single blank between two characters
     that aren't white space: a text is cut there, and each blank goes with the word after it.
     A text's new words are encoded in one go and told apart by the tokens that begin with a
-    blank, which `opens` marks by id. After `limit` words (some 200 bytes each) the cache starts
-    anew.
+    blank, which `opens` marks by id. After `limit` words (some 200 bytes each) all but the first
+    `keep` are forgotten; frequent words are among the first to be met.
     """
 
     _BESIDE_SPACE = re.compile(r" \s|\s ")
     _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], opens: np.ndarray, limit: int = 900_000):
-        self.encode, self.opens, self.limit = encode, opens, limit
+    def __init__(self, encode: Callable[[str], Sequence[int]], opens: np.ndarray, limit: int = 900_000, keep: int = 0):
+        self.encode, self.opens, self.limit, self.keep = encode, opens, limit, keep
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
@@ -55,7 +56,7 @@ class WordCache:
         padded = text.startswith(" ") or text.endswith(" ") or self._BESIDE_SPACE.search(text)
         first, *rest = self._SINGLE_BLANK.split(text) if padded else text.split(" ")
         if len(self.known) > self.limit:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), self.keep))
         new = list(set(rest).difference(self.known))
         if padded:  # words with further blanks inside
             self.known.update((w, self._packed(" " + w)) for w in new if " " in w)

@@ -7,6 +7,7 @@ import dataclasses
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cumbre.llm import byte_bpe, language_id, packing, quality_model, quality_rules, repeats, simhash, substring_dedup, suffix_array_dedup
 from cumbre.llm.jobs import tokenizer_file
+from cumbre.llm.text import WordCache
 
 PASSAGE = " ".join(f"shared{i}" for i in range(30))
 SCHEMA = "doc_id long, text string, row string, id long, result int"  # names that the operators use inside
@@ -266,3 +268,14 @@ def test_folds_leave_out_rows_without_id(spark):
     rows = spark.range(400).withColumn("id", F.when(F.col("id") > 3, F.col("id")))
     share = rows.select(F.sum(in_fold("id", 4, 2).cast("int")), F.count("*")).first()
     assert 60 < share[0] < 140 and share[1] == 400
+
+
+def test_full_word_cache_keeps_the_first_words():
+    def encode(text):  # two ids for each word, the first of which tells that a blank comes before
+        return [i for w in text.split(" ")[text.startswith(" ") :] for i in (1, len(w))]
+
+    cache, first = WordCache(encode, np.array([False, True] + [False] * 20), limit=3, keep=2), None
+    for text in ["a bb ccc dddd eeeee", "a bb ccc ffffff", "a bb ccc dddd"]:
+        assert np.frombuffer(cache.ids(text), "<u4").tolist() == [i for w in text.split() for i in (1, len(w))]
+        first = first or list(cache.known)[:2]
+        assert list(cache.known)[:2] == first and len(cache.known) <= 5
