@@ -86,7 +86,7 @@ def with_parsed_time(lines: DataFrame, raw_col: str = "TIMESTAMP") -> DataFrame:
     )
 
 
-def _winner_struct(fields=_TIE_BREAK) -> Column:
+def winner_struct(fields=_TIE_BREAK) -> Column:
     """Struct whose maximum is the winning line of a station and step."""
     return F.struct(F.col("received_at"), F.col("record"), *[F.col(c) for c in fields])
 
@@ -97,19 +97,28 @@ def winning_lines(lines: DataFrame) -> DataFrame:
     before unusable times are dropped (they form one NULL group per station),
     so the time is parsed once per line and the raw text never needs a
     separate filtering pass."""
-    w = lines.groupBy(*READING_KEY).agg(F.max(_winner_struct()).alias("w"))
+    w = lines.groupBy(*READING_KEY).agg(F.max(winner_struct()).alias("w"))
     return w.where(F.col("ts").isNotNull()).select(*READING_KEY, "w.*")
 
 
+def measure_values(layout: Column, line: str | None = None) -> dict[str, Column]:
+    """Every measure from the raw texts of a line, which are columns or the fields of the struct `line`.
+    The soil headers are chosen by the station's header layout."""
+    def value(header: str) -> Column:
+        return parse_measure(F.col(f"{line}.{header}" if line else header))
+
+    is_b = F.coalesce(layout == "B", F.lit(False))
+    cols = {m: value(h) for m, h in RAW_HEADER.items()}
+    for i, (b, other) in enumerate(zip(SOIL_HEADERS_LAYOUT_B, SOIL_HEADERS_OTHER), start=1):
+        cols[f"soil_moisture_{i}"] = F.when(is_b, value(b)).otherwise(value(other))
+    return cols
+
+
 def readings_from_lines(winners: DataFrame, stations: DataFrame, keep_version: bool = False) -> DataFrame:
-    """Typed readings from winning raw lines.  The soil headers are chosen by
-    the station's header layout."""
+    """Typed readings from winning raw lines."""
     layout = stations.select("station_id", F.col("header_layout").alias("_layout"))
     joined = winners.join(layout, "station_id", "left")
-    is_b = F.coalesce(F.col("_layout") == "B", F.lit(False))
-    cols = {m: parse_measure(F.col(h)) for m, h in RAW_HEADER.items()}
-    for i, (b, other) in enumerate(zip(SOIL_HEADERS_LAYOUT_B, SOIL_HEADERS_OTHER), start=1):
-        cols[f"soil_moisture_{i}"] = F.when(is_b, parse_measure(F.col(b))).otherwise(parse_measure(F.col(other)))
+    cols = measure_values(F.col("_layout"))
     out = [F.col("site_id"), F.col("station_id"), F.col("ts"), *[cols[m].alias(m) for m in MEASURES]]
     if keep_version:
         out += [F.col("received_at"), F.col("record"), F.struct(*[F.col(c) for c in _TIE_BREAK]).alias("tie")]
@@ -144,9 +153,9 @@ def rejected_from_lines(lines: DataFrame, also: tuple[str, ...] = ()) -> DataFra
 
     ok = parsed.where(F.col("time_status") == "ok")
     distinct = ok.groupBy(*LINE_COLUMNS, "ts").agg(F.count(F.lit(1)).alias("_copies"))
-    best = distinct.groupBy(*READING_KEY).agg(F.max(_winner_struct(_LINE_TIE_BREAK)).alias("_best"))
+    best = distinct.groupBy(*READING_KEY).agg(F.max(winner_struct(_LINE_TIE_BREAK)).alias("_best"))
     marked = distinct.join(best, list(READING_KEY)).withColumn(
-        "_n", F.col("_copies") - F.when(_winner_struct(_LINE_TIE_BREAK).eqNullSafe(F.col("_best")), 1).otherwise(0)
+        "_n", F.col("_copies") - F.when(winner_struct(_LINE_TIE_BREAK).eqNullSafe(F.col("_best")), 1).otherwise(0)
     )
     superseded = repeat_rows(
         marked.where(F.col("_n") > 0).select(*out_cols, F.col("_n")), "_n", ("station_id", "TIMESTAMP")
