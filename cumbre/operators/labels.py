@@ -24,6 +24,7 @@ from cumbre.config import (
     Thresholds,
 )
 from cumbre.functions.expr import station_time
+from cumbre.session import stored
 
 KEY = ("station_id",)
 
@@ -178,23 +179,22 @@ def time_split(rows: DataFrame, splits: Splits = DEFAULT_SPLITS, embargo_hours:
 
 def standardize_long(rows: DataFrame, measures=MEASURES, sample: bool = False, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
     """z-scores with per-station training statistics, one row per station, ts
-    and measure.  The table is unpivoted first, so the statistics are one
-    grouped aggregate by (station, measure) joined back on the same key."""
+    and measure.  The statistics are one row per station, joined before each
+    row is turned into one row per measure."""
     dev = F.stddev_samp if sample else F.stddev_pop
-    arr = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
-    long = rows.withColumn("split", split_column("ts", splits)).withColumn("_m", arr).select(
-        "station_id", "ts", "split", F.inline("_m")
+    split = rows.select("station_id", "ts", *[F.col(m).cast("double").alias(m) for m in measures], split_column("ts", splits).alias("split"))
+    stats = split.where(F.col("split") == "train").groupBy("station_id").agg(
+        *[F.avg(m).alias(f"_mu_{m}") for m in measures], *[dev(m).alias(f"_sd_{m}") for m in measures]
     )
-    stats = (
-        long.where(F.col("split") == "train")
-        .groupBy("station_id", "measure")
-        .agg(F.avg("value").alias("_mu"), dev("value").alias("_sd"))
-    )
-    j = long.join(stats, ["station_id", "measure"], "left")
-    sd = F.when(F.col("_sd").isNull() | (F.col("_sd") == 0), F.lit(1.0)).otherwise(F.col("_sd"))
-    z = (F.col("value") - F.col("_mu")) / sd
-    z = F.when(z.isNull() | F.isnan(z) | (F.abs(z) == float("inf")), F.lit(0.0)).otherwise(z)
-    return j.select("station_id", "ts", "measure", "split", z.alias("z"))
+
+    def z_score(m: str) -> Column:
+        mu, sd = F.col(f"_mu_{m}"), F.col(f"_sd_{m}")
+        z = (F.col(m) - mu) / F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd)
+        return F.when(z.isNull() | F.isnan(z) | (F.abs(z) == float("inf")), F.lit(0.0)).otherwise(z)
+
+    scores = F.array(*[F.struct(F.lit(m).alias("measure"), z_score(m).alias("z")) for m in measures])
+    wide = split.join(stored(stats, "scaling"), "station_id", "left").withColumn("_z", scores)
+    return wide.select("station_id", "ts", "split", F.inline("_z")).select("station_id", "ts", "measure", "split", "z")
 
 
 def class_weights(labels: DataFrame, cap: float = 20.0) -> DataFrame:

@@ -9,21 +9,26 @@ SECONDS_PER_DAY = 86400.0
 
 
 def describe(grid: DataFrame) -> DataFrame:
-    """Dimensions, time range and masked / NaN counts of a raster, one row."""
+    """Dimensions, time range and masked / NaN counts of a raster, one row.
+    Rows are first summed up per cell; only the cells, and the days on their own, are counted apart."""
     rate = F.col("rain_rate")
     finite = rate.isNotNull() & ~F.isnan(rate) & (F.abs(rate) != float("inf"))
-    return grid.agg(
-        F.count_distinct("day").alias("n_days"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.count_distinct("y").alias("n_y"),
-        F.count_distinct("x").alias("n_x"),
-        F.count_distinct("y", "x").alias("n_cells"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(rate.isNull()).alias("n_masked"),
-        F.count_if(rate.isNotNull() & F.isnan(rate)).alias("n_nan"),
+    cells = grid.groupBy("y", "x").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(rate.isNull()).alias("n_masked"), F.count_if(rate.isNotNull() & F.isnan(rate)).alias("n_nan"),
         F.max(F.when(finite, rate)).alias("max_rate"),
     )
+    total = cells.agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
+        F.count_distinct("y").alias("n_y"), F.count_distinct("x").alias("n_x"),
+        F.count_if(F.col("y").isNotNull() & F.col("x").isNotNull()).alias("n_cells"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_rows", "n_masked", "n_nan")],
+        F.max("max_rate").alias("max_rate"),
+    )
+    days = grid.agg(F.count_distinct("day")).scalar()
+    return total.select(
+        days.alias("n_days"), "first_day", "last_day", "n_y", "n_x", "n_cells", "n_rows", "n_masked", "n_nan", "max_rate"
+    )
 
 
 def cell_time_mean(grid: DataFrame) -> DataFrame:

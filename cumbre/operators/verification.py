@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cumbre.operators.labels import scores_from_counts
 from cumbre.operators.profile import density_histogram
 from cumbre.operators.scan import exact_percentiles, running_totals
+from cumbre.session import stored
 
 GROUP = ("model", "target", "split")
 
@@ -122,7 +123,7 @@ def reliability_bins(scores: DataFrame, group: Sequence[str] = GROUP, bins: int
     """Quantile-binned calibration curve; the edges are exact percentiles,
     ranked by a distributed prefix sum rather than gathered per group."""
     inner = [i / bins for i in range(1, bins)]
-    edges = exact_percentiles(scores, group, "prob", inner, out="_e")
+    edges = stored(exact_percentiles(scores, group, "prob", inner, out="_e"), "bin-edges")
     j = scores.join(edges, list(group))
     b = F.size(F.filter(F.col("_e"), lambda e: e < F.col("prob")))
     return j.groupBy(*group, b.cast("int").alias("bin")).agg(
@@ -135,17 +136,15 @@ def score_histogram(scores: DataFrame, group: Sequence[str] = GROUP, bins: int =
 
 
 def weighted_log_loss(scores: DataFrame, group: Sequence[str] = GROUP, w: float | None = None, eps: float = 1e-7) -> DataFrame:
-    """Mean of -(w y ln p + (1 - y) ln(1 - p)); w defaults to negatives / max(positives, 1)."""
-    if w is None:
-        weights = scores.groupBy(*group).agg(
-            (F.count_if(F.col("label") == 0) / F.greatest(F.count_if(F.col("label") == 1), F.lit(1))).alias("w")
-        )
-        x = scores.join(weights, list(group))
-    else:
-        x = scores.withColumn("w", F.lit(float(w)))
+    """Mean of -(w y ln p + (1 - y) ln(1 - p)); w defaults to negatives / max(positives, 1).
+    The weight is the same for a whole group, so both parts are averaged first and weighted after."""
+    balanced = F.count_if(F.col("label") == 0) / F.greatest(F.count_if(F.col("label") == 1), F.lit(1))
     p = F.least(F.greatest(F.col("prob"), F.lit(eps)), F.lit(1 - eps))
-    loss = -(F.col("w") * F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
-    return x.groupBy(*group).agg(F.first("w").alias("w"), F.avg(loss).alias("loss"))
+    parts = scores.groupBy(*group).agg(
+        (balanced if w is None else F.lit(float(w))).alias("w"),
+        F.avg(-F.col("label") * F.log(p)).alias("_pos"), F.avg((F.col("label") - 1) * F.log(1 - p)).alias("_neg"),
+    )
+    return parts.select(*group, "w", (F.col("w") * F.col("_pos") + F.col("_neg")).alias("loss"))
 
 
 # ---------------------------------------------------------------- calibration

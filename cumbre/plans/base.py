@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cumbre.config import DEFAULT_POLICY, MEASURES, ImputePolicy
 from cumbre.operators.fill import impute
 from cumbre.operators.grid import regular_grid
-from cumbre.session import scratch_path
+from cumbre.session import stored
 from cumbre.sources.logger import clean_lines
 from cumbre.sources.tables import read_table
 
@@ -36,13 +36,6 @@ def grid(spark: SparkSession, root: str) -> DataFrame:
     return regular_grid(readings(spark, root), stations(spark, root))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The table written under the shared folder and read back, so that it is computed once."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 _filled: ContextVar[dict[tuple, DataFrame] | None] = ContextVar("filled", default=None)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "cumbre", cores: str = "*", checkpoint_dir: str | None = None) -> SparkSession:
@@ -41,3 +41,11 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/cumbre-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written under the shared folder and read back: it is computed once, and Spark knows its
+    size, so that a join broadcasts it only if it is small enough."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
