@@ -15,7 +15,8 @@ from cumbre.sources.tables import read_table
 @base.fills_gaps_once
 def alert_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     """How often a sharp solar drop followed at the summit, per alert rule, beside the rule's stated confidence."""
-    return audit.alert_outcomes(rule_alerts(spark, root), ramp_labels(spark, root).where(F.col("is_target")))
+    labels = base.stored(ramp_labels(spark, root).where(F.col("is_target")), "summit-labels")
+    return audit.alert_outcomes(rule_alerts(spark, root), labels)
 
 
 def late_line_impact(spark: SparkSession, root: str, run_hour: int = 6) -> DataFrame:
