@@ -134,7 +134,8 @@ def station_feature_rows(spark: SparkSession, root: str, splits: Splits = DEFAUL
 def align_stations(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per site and step with every station's measures as `<role>_<measure>`."""
     rows = base.with_position(base.imputed(spark, root), base.stations(spark, root))
-    return TR.align(rows, [*MEASURES, "rain_missing"])
+    # Stations meet as they are: an aggregate begun before the shuffle would send every row four times as wide.
+    return TR.align(rows.repartition("site_id", "ts"), [*MEASURES, "rain_missing"])
 
 
 def feature_table(spark: SparkSession, root: str, splits: Splits = DEFAULT_SPLITS) -> DataFrame:

@@ -11,3 +11,7 @@ def plan(df):
 
 def test_wide_site_rows_are_not_shuffled_again(spark, root):
     assert not re.search(r"windowspecdefinition\(site_id#\d+, ts#\d+ ASC", plan(features.feature_table(spark, root)))
+
+
+def test_stations_are_shuffled_before_they_are_laid_side_by_side(spark, root):
+    assert "ENSURE_REQUIREMENTS" not in plan(features.align_stations(spark, root)).split("REPARTITION_BY_COL")[0]
