@@ -2,7 +2,10 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from cumbre.plans import features
+from cumbre.sources.logger import parse_measure, with_parsed_time
 
 
 def plan(df):
@@ -15,3 +18,9 @@ def test_wide_site_rows_are_not_shuffled_again(spark, root):
 
 def test_stations_are_shuffled_before_they_are_laid_side_by_side(spark, root):
     assert "ENSURE_REQUIREMENTS" not in plan(features.align_stations(spark, root)).split("REPARTITION_BY_COL")[0]
+
+
+def test_times_and_measures_are_matched_once(spark):
+    found = plan(with_parsed_time(spark.range(1).select(F.col("id").cast("string").alias("TIMESTAMP"))).select("ts"))
+    assert found.count("regexp_extract") <= 1
+    assert plan(spark.range(1).select(parse_measure(F.col("id").cast("string")).alias("v"))).count("RLIKE") == 1
