@@ -1,17 +1,27 @@
 """What the jobs shuffle and how often they look at a line, read from their plans."""
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
 
 from cumbre.plans import features
+from cumbre.session import scratch_path
 from cumbre.sources.logger import parse_measure, with_parsed_time
+from cumbre.streaming import store as S
 
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def lines(spark, rows):
+    """Made-up logger lines that hold only a station, a time and a delivery."""
+    found = spark.createDataFrame(rows, "station_id string, TIMESTAMP string, record long, received_at timestamp_ntz, AirTC_Avg string")
+    return found.select(*[F.col(f.name) if f.name in found.columns else F.lit("S" if f.name == "site_id" else None).cast(f.dataType).alias(f.name)
+                          for f in S.LOGGER_SCHEMA.fields])
+
+
 def test_wide_site_rows_are_not_shuffled_again(spark, root):
     assert not re.search(r"windowspecdefinition\(site_id#\d+, ts#\d+ ASC", plan(features.feature_table(spark, root)))
 
@@ -24,3 +34,12 @@ def test_times_and_measures_are_matched_once(spark):
     found = plan(with_parsed_time(spark.range(1).select(F.col("id").cast("string").alias("TIMESTAMP"))).select("ts"))
     assert found.count("regexp_extract") <= 1
     assert plan(spark.range(1).select(parse_measure(F.col("id").cast("string")).alias("v"))).count("RLIKE") == 1
+
+
+def test_a_batch_is_cleaned_once_and_its_newest_line_wins(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [("a", "1/1/2024 0:15", 1, at, "1"), ("a", "1/1/2024 0:15", 2, at, "2"), ("a", "2024-01-01T00:30:00.5", 3, at, "3"), ("a", "2024-01-01T00:30:00.0", 3, at, "4")]
+    store = scratch_path(spark, "once")
+    S.merge_batch(spark, lines(spark, rows), spark.createDataFrame([("a", "A")], "station_id string, header_layout string"), store, 0)
+    assert spark.read.parquet(f"{store}/_new/batch_id=0").count() == 2
+    assert sorted(r.temp_c for r in S.stored_readings(spark, store).collect()) == [2.0, 4.0]
