@@ -5,7 +5,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from cumbre.plans import features
+from cumbre.config import MEASURES
+from cumbre.operators.fill import impute
+from cumbre.plans import base, features
 from cumbre.session import scratch_path
 from cumbre.sources.logger import parse_measure, with_parsed_time
 from cumbre.streaming import store as S
@@ -33,6 +35,7 @@ def test_stations_are_shuffled_before_they_are_laid_side_by_side(spark, root):
 def test_times_and_measures_are_matched_once(spark):
     found = plan(with_parsed_time(spark.range(1).select(F.col("id").cast("string").alias("TIMESTAMP"))).select("ts"))
     assert found.count("regexp_extract") <= 1
+    assert found.count("regexp_replace") + found.count("RLIKE") == 1
     assert plan(spark.range(1).select(parse_measure(F.col("id").cast("string")).alias("v"))).count("RLIKE") == 1
 
 
@@ -43,3 +46,13 @@ def test_a_batch_is_cleaned_once_and_its_newest_line_wins(spark):
     S.merge_batch(spark, lines(spark, rows), spark.createDataFrame([("a", "A")], "station_id string, header_layout string"), store, 0)
     assert spark.read.parquet(f"{store}/_new/batch_id=0").count() == 2
     assert sorted(r.temp_c for r in S.stored_readings(spark, store).collect()) == [2.0, 4.0]
+
+
+def test_all_gaps_are_filled_after_one_sort(spark):
+    grid = spark.range(9).select(F.lit("a").alias("station_id"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("ts"),
+                                 *[F.when(F.col("id") % 2 == 0, F.rand()).alias(m) for m in MEASURES])
+    assert plan(impute(grid)).count("Sort [") == 1
+
+
+def test_lines_are_cleaned_once_for_a_grid(spark, root):
+    assert "logger_rows" not in plan(base.grid(spark, root))
