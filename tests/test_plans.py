@@ -9,6 +9,7 @@ from cumbre.config import MEASURES
 from cumbre.operators.fill import impute
 from cumbre.plans import base, features
 from cumbre.session import scratch_path
+from cumbre.sources.headed_csv import read_headed
 from cumbre.sources.logger import parse_measure, with_parsed_time
 from cumbre.streaming import store as S
 
@@ -56,3 +57,12 @@ def test_all_gaps_are_filled_after_one_sort(spark):
 
 def test_lines_are_cleaned_once_for_a_grid(spark, root):
     assert "logger_rows" not in plan(base.grid(spark, root))
+
+
+def test_files_are_read_as_wide_as_they_are(spark):
+    path = scratch_path(spark, "headed")
+    spark.createDataFrame([('ts,a\n1,"x,y"',)], "value string").coalesce(1).write.text(f"{path}/plain")
+    spark.createDataFrame([('ts,a,"b\nc",d\n1,2,3,4',)], "value string").coalesce(1).write.text(f"{path}/broken")
+    narrow = read_headed(spark, f"{path}/plain", ["ts"])
+    assert "c9" not in plan(narrow) and narrow.first()["cells"] == ["1", "x,y"]
+    assert read_headed(spark, f"{path}/broken", ["ts"]).first()["cells"] == ["1", "2", "3", "4"]
