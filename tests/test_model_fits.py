@@ -48,6 +48,14 @@ def test_first_split_is_the_best_of_all(spark):
     assert np.allclose(trees.value[0], [-g[p].sum() / (h[p].sum() + 1) for p in (left, ~left)])
 
 
+def test_every_block_of_features_is_a_task_of_its_own(spark):
+    x = np.random.default_rng(3).random((50, 40)).astype(np.float32)
+    rows = samples(spark, x, a=x[:, 0] > 0.5, b=x[:, 1] > 0.5).withColumn("row", F.xxhash64("label", "features"))
+    blocks = boosting._blocks(rows, 40, ["a", "b"], Boosting()).glom().collect()
+    assert max(len(part) for part in blocks) == 1
+    assert {t: sum(len(b.bins) for part in blocks for b in part if b.target == t) for t in "ab"} == {"a": 40, "b": 40}
+
+
 def steps(spark, n, names=("u", "v")):
     start = dt.datetime(2022, 1, 1)
     rows = [(s, split, start + dt.timedelta(minutes=15 * i), float(i % 7), None if i == 3 else float(i % 5), int(i % 7 > 3))
